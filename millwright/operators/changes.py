@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from millwright.functions.segments import previous_value, running_max_before
 from millwright.schemas import ENVELOPE_SCHEMA, LATEST_ORDER, METRIC_COLUMNS, METRIC_SCHEMA, RECORD_KEY
 
 RECORD_POSITION = ["partition", "offset"]
@@ -125,26 +126,35 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def late_change_records(records: DataFrame) -> DataFrame:
+def late_change_records(records: DataFrame, segments: int | None = None) -> DataFrame:
     """After-image rows whose event time is below the greatest event time of
-    an earlier-arriving row of the same key."""
+    an earlier-arriving row of the same key.
+
+    The running maximum per key in arrival order is computed over range
+    segments (:mod:`millwright.functions.segments`), so a key with a very
+    large share of the records is still spread over many tasks.
+    """
     rows = after_image(records, keep=tuple(ARRIVAL_ORDER))
-    earlier = Window.partitionBy(RECORD_KEY).orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("newer_seen", F.max("event_time").over(earlier))
+    seen = running_max_before(rows, RECORD_KEY, ARRIVAL_ORDER, "event_time", "newer_seen", segments)
     return seen.filter(F.col("event_time") < F.col("newer_seen")).select(
         "partition", "offset", RECORD_KEY, "event_time", "newer_seen"
     )
 
 
-def production_trend(rows: DataFrame) -> DataFrame:
+def production_trend(rows: DataFrame, segments: int | None = None) -> DataFrame:
     """Per key, its snapshots in game-time order (one row per game time, the
     one latest_per_key prefers) and the change in theoretical production
-    since the previous one."""
+    since the previous one.  The previous row is found over range segments,
+    as in :func:`late_change_records`."""
     per_time = Window.partitionBy(RECORD_KEY, "game_time_elapsed").orderBy(*latest_order())
-    chosen = rows.withColumn("__rn", F.row_number().over(per_time)).filter(F.col("__rn") == 1)
-    by_time = Window.partitionBy(RECORD_KEY).orderBy("game_time_elapsed")
-    delta = F.col("production_theoretical") - F.lag("production_theoretical").over(by_time)
-    return chosen.select(
+    chosen = rows.withColumn("__rn", F.row_number().over(per_time)).filter(F.col("__rn") == 1).select(
+        RECORD_KEY, "game_time_elapsed", "event_time", "production_theoretical"
+    )
+    with_previous = previous_value(
+        chosen, RECORD_KEY, ["game_time_elapsed"], "production_theoretical", "__previous", segments
+    )
+    delta = F.col("production_theoretical") - F.col("__previous")
+    return with_previous.select(
         RECORD_KEY, "game_time_elapsed", "event_time", "production_theoretical", delta.alias("delta")
     )
 

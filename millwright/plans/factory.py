@@ -19,6 +19,7 @@ from millwright.operators import research as RS
 from millwright.operators import totals as TT
 from millwright.operators.cadence import cadence_frames as _cadence_frames
 from millwright.operators.cadence import snapshot_cadence as _snapshot_cadence
+from millwright.session import shared_checkpoint_root
 from millwright.sources.tables import FRAME_TABLES, FactoryTables
 
 
@@ -46,6 +47,7 @@ class FactoryModel:
 
     def __init__(self, spark: SparkSession, data_dir: str, frames: DataFrame | None = None):
         self.spark = spark
+        shared_checkpoint_root(spark)
         tables = FactoryTables(spark, data_dir)
         self.tables = tables if frames is None else FrameTables(tables, frames)
 
@@ -60,8 +62,10 @@ class FactoryModel:
 
     @cached_property
     def context(self) -> DataFrame:
+        """The per-frame context, computed once and checkpointed: one row per
+        frame, read by every rate branch and the game stamp."""
         t = self.tables
-        return RS.frame_context(t.games, t.tech_states, self.tier_map, t.bonus_levels)
+        return RS.frame_context(t.games, t.tech_states, self.tier_map, t.bonus_levels).checkpoint(eager=True)
 
     @cached_property
     def contributions(self) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.plans.factory import FactoryModel
+from millwright.schemas import SNAPSHOT_ROW_SCHEMA
 from millwright.session import scratch_dir
 from millwright.sources import history as H
+from millwright.sources.current_state import path_exists
 from millwright.sources.tables import table_path
 from millwright.streaming import cadence as SC
 from millwright.streaming.history import stream_history_append as _stream_history
@@ -37,11 +39,10 @@ def stream_production_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         return FactoryModel(spark, data_dir, frames=frames).snapshot
 
     SC.start_snapshot_stream(emitted, snapshot_for, f"{root}/rows", f"{root}/checkpoint", CATCH_UP).awaitTermination()
-    columns = FactoryModel(spark, data_dir).snapshot.columns
-    try:
-        return spark.read.parquet(f"{root}/rows").select(*columns)
-    except Exception:
-        return FactoryModel(spark, data_dir).snapshot.limit(0)
+    schema = SNAPSHOT_ROW_SCHEMA
+    if not path_exists(spark, f"{root}/rows"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/rows").select(*schema.fieldNames())
 
 
 def stream_history_append(spark: SparkSession, data_dir: str) -> DataFrame:

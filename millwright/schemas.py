@@ -150,3 +150,15 @@ GAMES_SCHEMA = T.StructType(
         T.StructField("captured_at", T.TimestampType()),
     ]
 )
+
+# Snapshot metric rows as the production accounting produces them: the frame,
+# planet and item beside the 12 metric columns.
+SNAPSHOT_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("game_id", T.StringType()),
+        T.StructField("tick", T.LongType()),
+        T.StructField("planet_id", T.IntegerType()),
+        T.StructField("item_id", T.IntegerType()),
+    ]
+    + SNAPSHOT_SCHEMA.fields
+)

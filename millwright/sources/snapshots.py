@@ -28,16 +28,15 @@ DOCUMENT_ELEMENT = T.StructType(
 
 
 def snapshot_documents(rows: DataFrame, frames: DataFrame) -> DataFrame:
-    """One document per game and frame: ``(game_id, tick, captured_at,
-    body)``, the body a JSON array of the frame's rows ordered by planet and
-    item.  A document holds one frame of one game, the unit that is
-    published."""
+    """One document per game and frame of ``frames``: ``(game_id, tick,
+    captured_at, body)``, the body a JSON array of the frame's rows ordered
+    by planet and item (``[]`` for a frame without rows).  A document holds
+    one frame of one game, the unit that is published."""
     element = F.struct(*[F.col(f.name) for f in DOCUMENT_ELEMENT.fields])
-    docs = rows.groupBy("game_id", "tick").agg(
-        F.array_sort(F.collect_list(element)).alias("__elements")
-    )
-    body = F.to_json(F.col("__elements"), {"ignoreNullFields": "false"})
-    stamped = docs.join(frames.select("game_id", "tick", "captured_at").dropDuplicates(["game_id", "tick"]), ["game_id", "tick"])
+    docs = rows.groupBy("game_id", "tick").agg(F.array_sort(F.collect_list(element)).alias("__elements"))
+    captured = frames.select("game_id", "tick", "captured_at").dropDuplicates(["game_id", "tick"])
+    stamped = captured.join(docs, ["game_id", "tick"], "left")
+    body = F.coalesce(F.to_json(F.col("__elements"), {"ignoreNullFields": "false"}), F.lit("[]"))
     return stamped.select("game_id", "tick", "captured_at", body.alias("body"))
 
 

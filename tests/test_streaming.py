@@ -91,3 +91,33 @@ def test_latest_start_skips_records_already_landed(spark, scratch):
     query = cdc_pipeline(spark, CdcConfig(**{**config.__dict__, "trigger": {"availableNow": True}}))
     query.awaitTermination()
     assert not spark.catalog.tableExists("test_stream.cdc_latest")
+
+
+def test_segmented_cadence_equals_sequential_fold(spark):
+    import random
+
+    from millwright.operators.cadence import entry_candidates
+
+    rng = random.Random(7)
+    games = {}
+    for g in range(4):
+        ticks, t = [], 0
+        for _ in range(300):
+            t += rng.choice([-5000, -100, 1, 50, 900, 1799, 1800, 2000, 2500])
+            if t not in ticks:  # a (game, tick) pair names one frame
+                ticks.append(t)
+        games[f"g{g}"] = ticks
+    expected = sorted((g, t) for g, ticks in games.items() for t in emitted_ticks(ticks)[0])
+    rows = [r for g, ticks in games.items() for r in frames(spark, ticks, game=g).collect()]
+    df = spark.createDataFrame(rows, GAMES_SCHEMA)
+    for segments in (1, 7, 23):
+        got = sorted((r["game_id"], r["tick"]) for r in snapshot_cadence(df, segments=segments).collect())
+        assert got == expected
+    # Entry candidates agree with a direct fold for every incoming state.
+    ticks = games["g0"][:120]
+    bound = 5000
+    cands = entry_candidates(ticks, bound)
+    for last in range(bound - 1799, bound + 1, 97):
+        _, end = emitted_ticks(ticks, last)
+        first = next(((t, e) for t, e in cands if t - last >= 1800), None)
+        assert (first[1] if first else last) == end
