@@ -79,7 +79,8 @@ def test_history_load_twice_adds_nothing(spark, data_dir, scratch):
 def test_change_events_round_trip_on_history(spark, data_dir):
     history = snapshots.history_load(spark, data_dir)
     events = snapshots.to_change_events(spark, data_dir)
-    back = C.after_rows(events.select(C.parse_value(F.col("value")).alias("envelope")), keep=("version_id", "position"))
+    parsed = events.select("version_id", "position", C.parse_value(F.col("value")).alias("envelope"))
+    back = C.after_rows(parsed, keep=("version_id", "position"))
     cols = ["version_id", "position", *METRIC_COLUMNS]
     assert rows_of(back, cols) == rows_of(history, cols)
     sample = json.loads(events.first()["value"])
