@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import changes as C
-from millwright.schemas import METRIC_COLUMNS, PARTITION_COLUMN, RECORD_KEY
+from millwright.schemas import METRIC_COLUMNS, PARTITION_COLUMN
 from millwright.session import scratch_dir, unique_name
 from millwright.sources import current_state as CS
 from millwright.sources.changes import change_source as _change_source

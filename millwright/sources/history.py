@@ -19,7 +19,6 @@ from millwright.operators.snapshots import distinct_versions, elements, parse_bo
 from millwright.schemas import METRIC_COLUMNS, METRIC_SCHEMA, SNAPSHOT_COLUMNS
 from millwright.sources.current_state import path_exists
 
-HISTORY_KEEP = ("version_id", "position")
 
 
 def epoch_second_millis(ts: Column) -> Column:
