@@ -45,11 +45,19 @@ class FactoryModel:
     """The operators of the production accounting, bound to one data folder
     (optionally restricted to some frames)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, frames: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        frames: DataFrame | None = None,
+        tier_map: dict[int, int] | None = None,
+    ):
         self.spark = spark
         shared_checkpoint_root(spark)
         tables = FactoryTables(spark, data_dir)
         self.tables = tables if frames is None else FrameTables(tables, frames)
+        if tier_map is not None:
+            self.__dict__["tier_map"] = tier_map
 
     # Research tiers are resolved once: at most three catalogue rows.
     @cached_property

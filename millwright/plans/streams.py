@@ -35,8 +35,12 @@ def stream_production_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "snapshot-stream")
     emitted = SC.stream_snapshot_cadence(SC.frame_stream(spark, table_path(data_dir, "games")))
 
+    # The bonus tiers come from the fixed tech catalogue: resolved once for
+    # the whole stream, not per micro-batch.
+    tier_map = FactoryModel(spark, data_dir).tier_map
+
     def snapshot_for(frames: DataFrame) -> DataFrame:
-        return FactoryModel(spark, data_dir, frames=frames).snapshot
+        return FactoryModel(spark, data_dir, frames=frames, tier_map=tier_map).snapshot
 
     SC.start_snapshot_stream(emitted, snapshot_for, f"{root}/rows", f"{root}/checkpoint", CATCH_UP).awaitTermination()
     schema = SNAPSHOT_ROW_SCHEMA
