@@ -102,25 +102,35 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_batches(spark: SparkSession, rows: DataFrame, batch_column: str, path: str, order: str) -> list:
     """Upsert ``rows`` batch by batch, in ascending ``batch_column`` order,
     as a micro-batch engine would.  Only the list of batch values (one per
-    batch) comes to the driver."""
+    batch) comes to the driver; each batch is read by a filter on
+    ``batch_column``, which prunes to its partition when ``rows`` is a table
+    partitioned by it (see :func:`stage_day_batches`)."""
     batches = [r[0] for r in rows.select(batch_column).distinct().orderBy(batch_column).collect()]
     for value in batches:
         CS.upsert_table(spark, rows.filter(F.col(batch_column) == value).drop(batch_column), path, order=order)
     return batches
 
 
-def _day_batches(records: DataFrame) -> DataFrame:
+def day_batches(records: DataFrame) -> DataFrame:
     """After images tagged with the UTC day of their broker timestamp."""
     rows = C.after_image(records, keep=("timestamp",))
-    return rows.withColumn("__day", F.floor(F.unix_millis("timestamp") / F.lit(DAY_MS))).drop("timestamp")
+    return rows.withColumn("batch_day", F.floor(F.unix_millis("timestamp") / F.lit(DAY_MS))).drop("timestamp")
+
+
+def stage_day_batches(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Parse the records once and store their after images partitioned by
+    UTC day, so each day's batch is read from its own folder."""
+    day_batches(records).write.partitionBy("batch_day").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the after images day by day (UTC) to an empty table, the newest
     event time winning, and return the final table."""
-    path = f"{scratch_dir(spark, 'upsert')}/table"
-    apply_batches(spark, _day_batches(_records(spark, data_dir)), "__day", path, "event_time")
-    return CS.read_partitioned(spark, path)
+    root = scratch_dir(spark, "upsert")
+    batches = stage_day_batches(spark, _records(spark, data_dir), f"{root}/batches")
+    apply_batches(spark, batches, "batch_day", f"{root}/table", "event_time")
+    return CS.read_partitioned(spark, f"{root}/table")
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +176,9 @@ def cdc_current_state_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream upserted in UTC-day micro-batches with the newest
     batch winning over stored rows, then catalogued."""
     root = scratch_dir(spark, "cdc-arrival")
-    path = f"{root}/table"
-    apply_batches(spark, _day_batches(_records(spark, data_dir)), "__day", path, "arrival")
-    table = CS.sync_catalog(spark, CATALOG_DATABASE, unique_name("current_state_arrival"), path)
+    batches = stage_day_batches(spark, _records(spark, data_dir), f"{root}/batches")
+    apply_batches(spark, batches, "batch_day", f"{root}/table", "arrival")
+    table = CS.sync_catalog(spark, CATALOG_DATABASE, unique_name("current_state_arrival"), f"{root}/table")
     return CS.read_current_state(spark, table)
 
 
