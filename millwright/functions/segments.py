@@ -22,8 +22,10 @@ def segment_rows(df: DataFrame, key: str, order: list[str], segments: int | None
     """Rows range-partitioned and sorted by ``key`` then ``order``, tagged
     with their segment (the range partition) and checkpointed, so that later
     passes see the same segments."""
-    n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
+    # Without a fixed count, adaptive execution sizes the ranges (adjacent
+    # small ranges are merged, so segments stay contiguous).
+    ranged = df.repartitionByRange(segments, key, *order) if segments else df.repartitionByRange(key, *order)
+    ordered = ranged.sortWithinPartitions(key, *order)
     return ordered.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
 
 

@@ -98,8 +98,10 @@ def entry_candidates(ticks: list[int], bound: int, min_gap: int = MIN_GAP_TICKS)
 
 def _segment_frames(games: DataFrame, segments: int | None) -> DataFrame:
     frames = games.select(*FRAME, "captured_at").dropDuplicates(FRAME)
-    n = segments or int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = frames.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+    # Without a fixed count, adaptive execution sizes the ranges (adjacent
+    # small ranges are merged, so segments stay contiguous).
+    ranged = frames.repartitionByRange(segments, *ORDER) if segments else frames.repartitionByRange(*ORDER)
+    ordered = ranged.sortWithinPartitions(*ORDER)
     # The segment is the range partition; checkpointing fixes which frames
     # each segment holds for the passes below.
     return ordered.withColumn("segment", F.spark_partition_id()).checkpoint(eager=True)

@@ -65,34 +65,42 @@ def infer_seed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's operation, time stamp, keys and two after fields."""
     return C.parse_envelope(_records(spark, data_dir))
 
 
 def after_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's after image as 13 metric columns, with its position."""
     return C.after_image(_records(spark, data_dir))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest after-image row per record key."""
     return C.latest_per_key(C.after_image(_records(spark, data_dir)).select(*METRIC_COLUMNS))
 
 
 def change_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that give no current-state row, with the reason."""
     return C.change_record_quarantine(_records(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered more than once, byte for byte."""
     return C.duplicate_deliveries(_records(spark, data_dir))
 
 
 def late_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that arrive after a newer row of the same key."""
     return C.late_change_records(_records(spark, data_dir))
 
 
 def production_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in theoretical production between successive snapshots of each key."""
     return C.production_trend(C.after_image(_records(spark, data_dir)))
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct keys per game identifier."""
     return C.approx_key_cardinality(C.after_image(_records(spark, data_dir)))
 
 
@@ -159,10 +167,12 @@ def run_current_state(spark: SparkSession, data_dir: str, order: str = "event_ti
 
 
 def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued current-state table after the change-stream job has consumed every record."""
     return CS.read_current_state(spark, run_current_state(spark, data_dir))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued current-state table after the upserting stream has consumed every record."""
     return CS.read_current_state(spark, run_current_state(spark, data_dir))
 
 
@@ -183,6 +193,7 @@ def cdc_current_state_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, planets, products, capacity and freshness per game identifier of the current state."""
     return CS.current_state_summary(cdc_current_state(spark, data_dir))
 
 

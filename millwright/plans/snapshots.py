@@ -47,18 +47,22 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions, current version and servability per published object."""
     return S.snapshot_versions(_docs(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys added, removed or changed between each object's last two versions."""
     return S.snapshot_diff(_docs(spark, data_dir))
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column-rule check of every element of every servable version."""
     return _check_contract(_servable_elements(spark, data_dir))
 
 
 def record_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each element's record key rebuilt from its parts and compared with the stored one."""
     return S.check_record_keys(_servable_elements(spark, data_dir))
 
 
@@ -83,6 +87,7 @@ def load_history(spark: SparkSession, data_dir: str) -> str:
 
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after loading every published version once."""
     root = load_history(spark, data_dir)
     return H.read_history(spark, f"{root}/history")
 
@@ -93,6 +98,7 @@ def history_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows wrapped as insert change events."""
     return C.to_change_events(history_load(spark, data_dir))
 
 
