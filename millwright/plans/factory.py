@@ -20,7 +20,24 @@ from millwright.operators import totals as TT
 from millwright.operators.cadence import cadence_frames as _cadence_frames
 from millwright.operators.cadence import snapshot_cadence as _snapshot_cadence
 from millwright.session import shared_checkpoint_root
-from millwright.sources.tables import FRAME_TABLES, FactoryTables
+from millwright.sources.tables import FRAME_TABLES, FactoryTables, table_path
+
+
+# Tier maps by tech-catalogue version (path, size and modification time).
+_TIER_MAPS: dict[tuple, dict[int, int]] = {}
+
+
+def dataset_version(spark: SparkSession, path: str) -> tuple | None:
+    """``(path, bytes, modification time)`` of a dataset, or None when it
+    cannot be read; a changed catalogue gets a new version."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(hadoop_path)
+        return (path, int(fs.getContentSummary(hadoop_path).getLength()), int(status.getModificationTime()))
+    except Exception:
+        return None
 
 
 class FrameTables:
@@ -53,39 +70,53 @@ class FactoryModel:
         tier_map: dict[int, int] | None = None,
     ):
         self.spark = spark
+        self.data_dir = data_dir
         shared_checkpoint_root(spark)
         tables = FactoryTables(spark, data_dir)
         self.tables = tables if frames is None else FrameTables(tables, frames)
         if tier_map is not None:
             self.__dict__["tier_map"] = tier_map
 
-    # Research tiers are resolved once: at most three catalogue rows.
+    # Research tiers are resolved once per version of the tech catalogue: at
+    # most three catalogue rows.
     @cached_property
     def tiers(self) -> DataFrame:
         return RS.rank_tech_tiers(self.tables.tech_protos)
 
     @cached_property
     def tier_map(self) -> dict[int, int]:
-        return RS.tier_techs(self.tiers)
+        version = dataset_version(self.spark, table_path(self.data_dir, "tech_protos"))
+        if version is not None and version in _TIER_MAPS:
+            return _TIER_MAPS[version]
+        tiers = RS.tier_techs(self.tiers)
+        if version is not None:
+            _TIER_MAPS[version] = tiers
+        return tiers
 
     @cached_property
     def context(self) -> DataFrame:
-        """The per-frame context, computed once and checkpointed: one row per
-        frame, read by every rate branch and the game stamp."""
+        """The per-frame context (settings, seed and bonus), one row per
+        frame, as a lazy plan."""
         t = self.tables
-        return RS.frame_context(t.games, t.tech_states, self.tier_map, t.bonus_levels).checkpoint(eager=True)
+        return RS.frame_context(t.games, t.tech_states, self.tier_map, t.bonus_levels)
+
+    @cached_property
+    def shared_context(self) -> DataFrame:
+        """The frame context computed once and checkpointed, for plans that
+        read it many times (every rate branch and the game stamp)."""
+        return self.context.checkpoint(eager=True)
 
     @cached_property
     def contributions(self) -> DataFrame:
         t = self.tables
         return TT.union_contributions(
-            t.machines, t.veins, t.entities, t.planets, t.tech_protos, t.tech_states, self.context
+            t.machines, t.veins, t.entities, t.planets, t.tech_protos, t.tech_states, self.shared_context
         )
 
     @cached_property
     def snapshot(self) -> DataFrame:
         t = self.tables
-        return TT.production_snapshot(self.contributions, self.context, t.planets, t.item_protos, t.factory_stats)
+        return TT.production_snapshot(self.contributions, self.shared_context, t.planets, t.item_protos, t.factory_stats)
 
     def miner_args(self):
         t = self.tables
