@@ -11,7 +11,7 @@ from millwright.operators.changes import after_image, latest_per_key
 from millwright.schemas import BROKER_RECORD_SCHEMA, GAMES_SCHEMA, METRIC_COLUMNS
 from millwright.sources.current_state import read_current_state
 from millwright.streaming import cadence as SC
-from millwright.streaming.cdc import CdcConfig, cdc_pipeline, run_to_completion
+from millwright.streaming.cdc import CdcConfig, start_cdc_job, run_to_completion
 
 EXAMPLE = [100, 1800, 1900, 3599, 3500, 3700, 5400, 5500]
 
@@ -88,7 +88,7 @@ def test_latest_start_skips_records_already_landed(spark, scratch):
         checkpoint=f"{scratch}/ck", table_path=f"{scratch}/table", database="test_stream", table="cdc_latest",
         landing_path=f"{landing}/*", starting_offsets="latest",
     )
-    query = cdc_pipeline(spark, CdcConfig(**{**config.__dict__, "trigger": {"availableNow": True}}))
+    query = start_cdc_job(spark, CdcConfig(**{**config.__dict__, "trigger": {"availableNow": True}}))
     query.awaitTermination()
     assert not spark.catalog.tableExists("test_stream.cdc_latest")
 
