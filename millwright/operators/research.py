@@ -51,12 +51,13 @@ def prerequisite_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     rounds every chain of up to ``2**r`` links is covered; min-plus and
     max-plus composition keep both lengths exact.  The graph has no cycles,
     so longest chains are finite, and the loop stops at the first round that
-    changes nothing.  Each round's pairs are persisted, so the next round
-    reads them instead of recomputing the rounds before.
+    changes nothing.  Each round's pairs are checkpointed to the shared
+    checkpoint folder: the next round reads them, and the plan does not
+    double with every round.
     """
     pairs = edges.select(
         "tech_id", "prerequisite_id", F.lit(1).alias("shortest"), F.lit(1).alias("longest")
-    ).persist()
+    ).checkpoint(eager=True)
     signature = pairs.agg(F.count(F.lit(1)), F.sum("shortest"), F.sum("longest")).first()
     for _ in range(max_rounds):
         left = pairs.alias("l")
@@ -71,10 +72,9 @@ def prerequisite_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             pairs.unionByName(composed)
             .groupBy("tech_id", "prerequisite_id")
             .agg(F.min("shortest").alias("shortest"), F.max("longest").alias("longest"))
-            .persist()
+            .checkpoint(eager=True)
         )
         new_signature = merged.agg(F.count(F.lit(1)), F.sum("shortest"), F.sum("longest")).first()
-        pairs.unpersist()
         pairs = merged
         if new_signature == signature:
             break
