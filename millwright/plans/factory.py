@@ -26,6 +26,11 @@ from millwright.sources.tables import FRAME_TABLES, FactoryTables, table_path
 # Tier maps by tech-catalogue version (path, size and modification time).
 _TIER_MAPS: dict[tuple, dict[int, int]] = {}
 
+# Checkpointed frame contexts by application and versions of the tables they
+# read.
+CONTEXT_TABLES = ("games", "tech_states", "tech_protos", "bonus_levels")
+_CONTEXTS: dict[tuple, DataFrame] = {}
+
 
 def dataset_version(spark: SparkSession, path: str) -> tuple | None:
     """``(path, bytes, modification time)`` of a dataset, or None when it
@@ -74,6 +79,7 @@ class FactoryModel:
         shared_checkpoint_root(spark)
         tables = FactoryTables(spark, data_dir)
         self.tables = tables if frames is None else FrameTables(tables, frames)
+        self.restricted = frames is not None
         if tier_map is not None:
             self.__dict__["tier_map"] = tier_map
 
@@ -103,8 +109,20 @@ class FactoryModel:
     @cached_property
     def shared_context(self) -> DataFrame:
         """The frame context computed once and checkpointed, for plans that
-        read it many times (every rate branch and the game stamp)."""
-        return self.context.checkpoint(eager=True)
+        read it many times (every rate branch and the game stamp).  While the
+        tables it reads are unchanged, later models of the same folder in the
+        same application reuse the checkpoint."""
+        key = None
+        if not self.restricted:
+            versions = [dataset_version(self.spark, table_path(self.data_dir, t)) for t in CONTEXT_TABLES]
+            if all(v is not None for v in versions):
+                key = (self.spark.sparkContext.applicationId, id(self.spark), tuple(versions))
+        if key is not None and key in _CONTEXTS:
+            return _CONTEXTS[key]
+        checkpointed = self.context.checkpoint(eager=True)
+        if key is not None:
+            _CONTEXTS[key] = checkpointed
+        return checkpointed
 
     @cached_property
     def contributions(self) -> DataFrame:

@@ -34,3 +34,13 @@ def test_kind_filter_and_struct_pruning_reach_the_scan(spark):
 def test_latest_per_key_limits_before_the_shuffle(spark):
     df = changes.latest_per_key(spark, str(data_root() / "sf0.001"))
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_frame_context_is_checkpointed_once_per_folder(spark):
+    folder = str(data_root() / "sf0.001")
+    first = factory.FactoryModel(spark, folder).shared_context
+    second = factory.FactoryModel(spark, folder).shared_context
+    assert first is second
+    frames = spark.read.parquet(f"{folder}/games.parquet").select("game_id", "tick").limit(1)
+    restricted = factory.FactoryModel(spark, folder, frames=frames).shared_context
+    assert restricted is not first
