@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.segments import previous_value
 from millwright.operators import changes as C
 from millwright.operators import snapshots as S
 from millwright.operators.cadence import snapshot_cadence as _cadence
@@ -97,6 +98,25 @@ def history_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_per_key(history_load(spark, data_dir).select(*METRIC_COLUMNS))
 
 
+HISTORY_ORDER = ["event_time", "game_time_elapsed", "version_id", "position"]
+
+
+def history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record key, its history rows in load order (event time, then game
+    time, then version and position) with the change in observed production
+    since the key's previous history row (null for its first row or when
+    either value is null).  The previous row is found over range segments,
+    so a key with a very large history is still spread over many tasks."""
+    rows = history_load(spark, data_dir).select("Product_Planet_elapsed", *HISTORY_ORDER, "production_actual")
+    with_previous = previous_value(rows, "Product_Planet_elapsed", HISTORY_ORDER, "production_actual", "__previous")
+    return with_previous.select(
+        "Product_Planet_elapsed",
+        *HISTORY_ORDER,
+        "production_actual",
+        (F.col("production_actual") - F.col("__previous")).alias("delta_actual"),
+    )
+
+
 def to_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows wrapped as insert change events."""
     return C.to_change_events(history_load(spark, data_dir))

@@ -131,3 +131,15 @@ def test_snapshot_diff_against_versions(spark, data_dir):
     diff = snapshots.snapshot_diff(spark, data_dir)
     assert set(r[0] for r in diff.select("change").distinct().collect()) <= {"added", "removed", "changed"}
     assert diff.groupBy("object_key", "Product_Planet_elapsed").count().filter("count > 1").count() == 0
+
+
+def test_history_trend_matches_plain_window(spark, data_dir):
+    got = snapshots.history_trend(spark, data_dir)
+    order = ["event_time", "game_time_elapsed", "version_id", "position"]
+    w = Window.partitionBy("Product_Planet_elapsed").orderBy(*order)
+    history = snapshots.history_load(spark, data_dir)
+    expected = history.select(
+        "Product_Planet_elapsed", *order, "production_actual",
+        (F.col("production_actual") - F.lag("production_actual").over(w)).alias("delta_actual"),
+    )
+    assert rows_of(got) == rows_of(expected, got.columns)
