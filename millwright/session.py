@@ -12,15 +12,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(app_name: str = "millwright", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "millwright", cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A single-machine session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and shuffle sizes from runtime
     statistics; the session time zone is UTC so that timestamps print the
-    same everywhere (the jobs themselves never depend on it).
+    same everywhere (the jobs themselves never depend on it).  Without a
+    ``checkpoint_dir``, a new temporary folder of this machine holds
+    checkpoints, which only a single-machine session can use.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -30,6 +34,7 @@ def local_session(app_name: str = "millwright", cores: str = "*", shuffle_partit
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="run-"))
         .getOrCreate()
     )
 
@@ -37,15 +42,16 @@ def local_session(app_name: str = "millwright", cores: str = "*", shuffle_partit
 def shared_checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session), a local temporary
-    folder is made and registered as the session's checkpoint folder; on a
-    cluster the setting must name shared storage.
+    A single-machine session without the setting gets a new temporary folder,
+    kept for the whole session.  On a cluster the setting is required, since
+    executors can't see each other's local folders.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="run-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -59,6 +65,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_checkpoint_root(spark)}/millwright-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new scratch folder and return the written table.
+
+    What follows reads the rows instead of computing them again, whichever
+    executors are lost, and Spark plans with the table's real size.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -31,12 +31,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
