@@ -124,7 +124,8 @@ def rate_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
         F.concat("base", "more").alias("failed"),
         (F.size("base") + F.size("more") == 0).alias("kept"),
     )
-    return rows.select("row.*", verdict.alias("quality"))
+    # A filter on the verdict stays above explode(); pushed below, it would repeat the measures' expressions.
+    return rows.select("row.*", F.explode(F.array(verdict)).alias("quality"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
