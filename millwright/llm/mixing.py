@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millwright.llm.ordering import last_taken
 from millwright.session import stored
 from millwright.sources.tables import read_table
 
@@ -71,7 +72,6 @@ def mix_sources(
     source of its own; repeated rows each count.  The order depends on the keys
     and ``seed`` only, so reruns agree.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), size.alias("size"),
@@ -99,29 +99,12 @@ def mix_sources(
 
     finish = lambda turn: F.try_divide(F.col("so_far") - F.col("size") / 2 + F.col("source_size") * turn, F.col("target"))
     entries = queue.where("size > 0").select("size", F.explode(F.array(*(finish(F.lit(t)) for t in range(turns)))).alias("finish"))
-    last = _cut(spark, entries, "finish", targets.agg(F.sum("target")).first()[0] or 0.0)
+    last = last_taken(entries, "finish", targets.agg(F.sum("target")).first()[0] or 0.0)
     times = sum(((finish(F.lit(t)) <= F.lit(last)).cast("int") for t in range(turns)), F.lit(0))
-    times = F.when(F.col("size") > 0, times).otherwise(0)
+    times = F.when(F.col("size") > 0, F.coalesce(times, F.lit(0))).otherwise(0)
     return queue.select(F.col("key").alias(key), "size", "source_size", "target", times.alias("times"), (times * F.col("size")).alias("taken"))
 
 
-def _cut(spark: SparkSession, entries: DataFrame, order: str, budget: float) -> float:
-    """The largest ``order`` value taken when rows in that order use up ``budget`` of ``size``."""
-    lines = stored(entries.repartitionByRange(order).select("size", order, F.spark_partition_id().alias("part")), "order")
-    parts = lines.groupBy("part").agg(F.sum("size").alias("words"))
-    parts = parts.withColumn("before", F.sum("words").over(Window.orderBy("part")) - F.col("words"))
-    part = parts.where(F.col("before") < budget).orderBy(F.desc("part")).first()
-    if part is None:
-        return -1.0
-    # Half of the last document may lie past the budget, so that the mix is as near to it as whole documents allow.
-    inside = lines.where(F.col("part") == part["part"]).groupBy(order).agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.orderBy(order)) - F.col("size") / 2
-    chosen = inside.withColumn("so_far", so_far + part["before"]).where(F.col("so_far") <= budget).agg(F.max(order)).first()[0]
-    if chosen is None:
-        chosen = lines.where(F.col("part") < part["part"]).agg(F.max(order)).first()[0]
-    return -1.0 if chosen is None else chosen
-
-
 def mix_documents(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it; columns unchanged.
 

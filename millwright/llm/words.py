@@ -60,6 +60,13 @@ class Words:
         self.first, self.last = edges[0::2], edges[1::2]
         self.rows = np.searchsorted(self.first, bounds)
 
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The bytes of the chosen words."""
+        first, size = self.first[which], self.last[which] - self.first[which]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
+        return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(self.data[at])])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
@@ -100,7 +107,9 @@ def words_of(data: np.ndarray, bounds: np.ndarray, keep: np.ndarray = SPACES, lo
     return Words(data, bounds, keep[data])
 
 
-def word_runs(column: pa.Array, keep: np.ndarray = SPACES, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
-    """The words of a column, a run of texts at a time."""
-    for row, to, data, bounds in text_slices(column):
+def word_runs(
+    column: pa.Array, keep: np.ndarray = SPACES, lower: bool = True, limit: int = SLICE_BYTES
+) -> Iterator[tuple[int, int, Words]]:
+    """The words of a column, a run of texts of about ``limit`` bytes at a time."""
+    for row, to, data, bounds in text_slices(column, limit):
         yield row, to, words_of(data, bounds, keep, lower)
