@@ -25,8 +25,8 @@ from millwright.sources.tables import read_table
 BANDS, ROWS = 8, 2
 # A pair at similarity 0.8 agrees on fewer of its 16 bands once in 4,000 times.
 BANDS_ALIKE = 4
-# Members of a bucket that are compared with each other in one go.
-CELL = 16
+# Buckets of up to SMALL members are compared in full, larger ones in random cells of about CELL.
+SMALL, CELL = 16, 8
 PAIRS_AT_ONCE = 500
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**62, 2 * BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,10 +141,12 @@ def near_duplicates(
     null key join groups but never name one; a group of such rows only has a null
     ``component_id`` and is kept.
 
-    Equal shingle sets are merged first, so copies cost one comparison.  In each table
-    every document is compared with the bucket's first; later rounds compare the
-    members of a bucket that are not yet joined, all of them where there are at most
-    16, else in random cells of about 16, until a round finds no further link.
+    Equal shingle sets are merged first, so copies cost one comparison.  Then every
+    document is compared with the smallest key in its buckets, and later rounds compare
+    members of a bucket that are not yet joined: all of them where there are at most
+    16, else those in the same random cell, in each of the 64 tables.  After that, only
+    documents that the last round joined to another group are compared again, until a
+    round finds no further link.
     """
     kind = docs.schema[key].dataType
     fields = [T.StructField("key", kind), *(T.StructField(c, T.LongType()) for c in ("n", "sum1", "sum2"))]
@@ -164,25 +166,28 @@ def near_duplicates(
     classes = stored(classes.join(involved, "id", "left_semi"), "candidates")
     texts = stored(source.withColumnRenamed("key", "id").join(involved, "id", "left_semi"), "texts")
 
-    pairs = stored(members.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    tested = pairs
-    links = _similar(pairs, classes, texts, length, percent)
-    turn = 0
+    # First the smallest id that any table offers, which joins most of a group at the cost of one pair each.
+    leaders = members.groupBy("id").agg(F.min("first").alias("first")).where("first < id")
+    tested = stored(leaders.select(F.col("first").alias("a"), F.col("id").alias("b")), "pairs")
+    links = _similar(tested, classes, texts, length, percent)
+    roots, turn = component_roots(links), 0
     while True:
-        roots = component_roots(links)
-        labels = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        labels = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("moved", F.lit(True))
         if turn:
-            labels = labels.where(F.col("members") > CELL)
-        cell = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("members") / CELL))
-        cells = stored(labels.select("bucket", cell.alias("cell"), "id", "root"), "cells")
-        other = cells.select("bucket", "cell", F.col("id").alias("b"), F.col("root").alias("b_root"))
-        pairs = cells.join(other, ["bucket", "cell"]).where((F.col("id") < F.col("b")) & (F.col("root") != F.col("b_root")))
+            old = earlier.select("id", F.col("root").alias("old"))
+            labels = labels.where(F.col("members") > SMALL).join(old, "id", "left").withColumn("moved", F.col("root") != F.coalesce("old", "id"))
+        spread = F.when(F.col("members") > SMALL, F.ceil(F.col("members") / CELL)).otherwise(1)
+        cells = stored(labels.select("bucket", F.pmod(F.xxhash64("bucket", "id", F.lit(turn)), spread).alias("cell"), "id", "root", "moved"), "cells")
+        other = cells.select("bucket", "cell", *(F.col(c).alias(f"b_{c}") for c in ("id", "root", "moved"))).withColumnRenamed("b_id", "b")
+        apart = (F.col("id") < F.col("b")) & (F.col("root") != F.col("b_root")) & (F.col("moved") | F.col("b_moved"))
+        pairs = cells.join(other, ["bucket", "cell"]).where(apart)
         pairs = pairs.select(F.col("id").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         more = _similar(pairs, classes, texts, length, percent)
         if more.isEmpty():
             break
         tested, links, turn = tested.unionByName(pairs), links.unionByName(more), turn + 1
+        earlier, roots = roots, component_roots(links)
 
     named = rows.select("key", *same).join(ids, same, "left").join(roots, "id", "left")
     component = F.coalesce("root", "id", "key")
