@@ -23,7 +23,7 @@ from millwright.sources.tables import read_table
 TAKEN = "array<struct<hash: bigint, chunk: string>>"
 CUT = "struct<text: string, n_lines: bigint, removed: array<struct<first: bigint, last: bigint>>>"
 
-# A chunk ends after one in LINES_PER_CHUNK lines.  A line of LONG_LINE bytes or more is a passage, and a chunk, of its own.
+# From its second line on, a chunk ends after one in LINES_PER_CHUNK lines.  A line of LONG_LINE bytes or more is a passage, and a chunk, of its own.
 LINES_PER_CHUNK = 2
 LONG_LINE = 250
 
@@ -39,9 +39,9 @@ def chunks(text: bytes) -> list[tuple[int, int]]:
             out.append((i, i + 1))
             first, rolling = i + 1, 0
             continue
-        # The shift leaves only the last line's and some bits of the line before in the hash.
-        rolling = ((rolling << 24) + zlib.crc32(line)) & 0xFFFFFFFF
-        if (rolling >> 8) % LINES_PER_CHUNK == 0:
+        # The shift drops all lines but the last two from the hash.
+        rolling = ((rolling << 20) + zlib.crc32(line)) & 0xFFFFFFFF
+        if i > first and (rolling >> 22) % LINES_PER_CHUNK == 0:
             out.append((first, i + 1))
             first = i + 1
     if first < len(lines):
