@@ -26,7 +26,7 @@ BANDS, ROWS = 8, 2
 # A pair at similarity 0.8 agrees on fewer of its 16 bands once in 4,000 times.
 BANDS_ALIKE = 4
 # Buckets of up to SMALL members are compared in full, larger ones in random cells of about CELL.
-SMALL, CELL = 16, 8
+SMALL, CELL = 16, 16
 PAIRS_AT_ONCE = 500
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**62, 2 * BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -144,9 +144,9 @@ def near_duplicates(
     Equal shingle sets are merged first, so copies cost one comparison.  Then every
     document is compared with the smallest key in its buckets, and later rounds compare
     members of a bucket that are not yet joined: all of them where there are at most
-    16, else those in the same random cell, in each of the 64 tables.  After that, only
-    documents that the last round joined to another group are compared again, until a
-    round finds no further link.
+    16, else those in the same random cell, in each of the 64 tables, until a
+    round finds no further link.  In such large buckets a document that resembles very few
+    members of a group can stay apart from it.
     """
     kind = docs.schema[key].dataType
     fields = [T.StructField("key", kind), *(T.StructField(c, T.LongType()) for c in ("n", "sum1", "sum2"))]
@@ -172,14 +172,13 @@ def near_duplicates(
     links = _similar(tested, classes, texts, length, percent)
     roots, turn = component_roots(links), 0
     while True:
-        labels = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("moved", F.lit(True))
+        labels = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         if turn:
-            old = earlier.select("id", F.col("root").alias("old"))
-            labels = labels.where(F.col("members") > SMALL).join(old, "id", "left").withColumn("moved", F.col("root") != F.coalesce("old", "id"))
+            labels = labels.where(F.col("members") > SMALL)
         spread = F.when(F.col("members") > SMALL, F.ceil(F.col("members") / CELL)).otherwise(1)
-        cells = stored(labels.select("bucket", F.pmod(F.xxhash64("bucket", "id", F.lit(turn)), spread).alias("cell"), "id", "root", "moved"), "cells")
-        other = cells.select("bucket", "cell", *(F.col(c).alias(f"b_{c}") for c in ("id", "root", "moved"))).withColumnRenamed("b_id", "b")
-        apart = (F.col("id") < F.col("b")) & (F.col("root") != F.col("b_root")) & (F.col("moved") | F.col("b_moved"))
+        cells = stored(labels.select("bucket", F.pmod(F.xxhash64("bucket", "id", F.lit(turn)), spread).alias("cell"), "id", "root"), "cells")
+        other = cells.select("bucket", "cell", *(F.col(c).alias(f"b_{c}") for c in ("id", "root"))).withColumnRenamed("b_id", "b")
+        apart = (F.col("id") < F.col("b")) & (F.col("root") != F.col("b_root"))
         pairs = cells.join(other, ["bucket", "cell"]).where(apart)
         pairs = pairs.select(F.col("id").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -187,7 +186,7 @@ def near_duplicates(
         if more.isEmpty():
             break
         tested, links, turn = tested.unionByName(pairs), links.unionByName(more), turn + 1
-        earlier, roots = roots, component_roots(links)
+        roots = component_roots(links)
 
     named = rows.select("key", *same).join(ids, same, "left").join(roots, "id", "left")
     component = F.coalesce("root", "id", "key")
