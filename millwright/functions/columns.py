@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def col_or(c: str | Column) -> Column:
@@ -58,3 +59,14 @@ def explode_pairs(
         amounts_c.alias("__amounts"),
     )
     return exploded.withColumn(amount_name, F.get(F.col("__amounts"), F.col(position_name))).drop("__amounts")
+
+
+def parse_json(text: Column, kind: T.DataType) -> Column:
+    """``text`` parsed as one JSON value of ``kind``; null when it is cut off,
+    of another kind, or followed by anything else.
+
+    The text is parsed as the first of two elements of an array.  Spark's parser
+    stops after the first complete value, so alone it would accept text behind it.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(", null]")), T.ArrayType(kind))
+    return F.get(F.get(F.filter(F.array(wrapped), lambda values: F.size(values) == 2), F.lit(0)), F.lit(0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from millwright.functions.columns import parse_json
 from millwright.functions.segments import previous_value, running_max_before
 from millwright.schemas import ENVELOPE_SCHEMA, LATEST_ORDER, METRIC_COLUMNS, METRIC_SCHEMA, RECORD_KEY
 
@@ -23,7 +24,7 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 def parse_value(value: Column, schema: T.StructType = ENVELOPE_SCHEMA) -> Column:
     """The envelope struct parsed from a binary or text value."""
-    return F.from_json(value.cast("string"), schema)
+    return parse_json(value.cast("string"), schema)
 
 
 def parse_records(records: DataFrame, schema: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:

@@ -43,15 +43,15 @@ def prerequisite_edges(techs: DataFrame, within: DataFrame | None = None) -> Dat
     ).distinct()
 
 
-def prerequisite_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def prerequisite_paths(edges: DataFrame) -> DataFrame:
     """All pairs ``(tech_id, prerequisite_id)`` joined by a chain of links,
     with the fewest (``shortest``) and the most (``longest``) links.
 
     Path doubling: each round joins the pairs with themselves, so after ``r``
     rounds every chain of up to ``2**r`` links is covered; min-plus and
-    max-plus composition keep both lengths exact.  The graph has no cycles,
-    so longest chains are finite, and the loop stops at the first round that
-    changes nothing.  Each round's pairs are checkpointed to the shared
+    max-plus composition keep both lengths exact.  The loop stops at the first
+    round that changes nothing; a tech that requires itself over others would
+    have endless chains and raises an error.  Each round's pairs are checkpointed to the shared
     checkpoint folder: the next round reads them, and the plan does not
     double with every round.
     """
@@ -59,7 +59,7 @@ def prerequisite_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         "tech_id", "prerequisite_id", F.lit(1).alias("shortest"), F.lit(1).alias("longest")
     ).checkpoint(eager=True)
     signature = pairs.agg(F.count(F.lit(1)), F.sum("shortest"), F.sum("longest")).first()
-    for _ in range(max_rounds):
+    while True:
         left = pairs.alias("l")
         right = pairs.alias("r")
         composed = left.join(right, F.col("l.prerequisite_id") == F.col("r.tech_id")).select(
@@ -76,6 +76,8 @@ def prerequisite_paths(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         new_signature = merged.agg(F.count(F.lit(1)), F.sum("shortest"), F.sum("longest")).first()
         pairs = merged
+        if not pairs.filter(F.col("tech_id") == F.col("prerequisite_id")).isEmpty():
+            raise ValueError("tech prerequisites form a cycle")
         if new_signature == signature:
             break
         signature = new_signature

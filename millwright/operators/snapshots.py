@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from millwright.functions.columns import record_key
+from millwright.functions.columns import parse_json, record_key
 from millwright.schemas import RECORD_KEY, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
 ELEMENTS_SCHEMA = T.ArrayType(SNAPSHOT_SCHEMA)
@@ -22,7 +22,7 @@ def parse_body(body: Column, element_schema: T.StructType = SNAPSHOT_SCHEMA) ->
     """The body parsed as a JSON array of metric objects; null when the body
     is not a valid JSON array.  Absent fields are null and unknown fields are
     ignored."""
-    return F.from_json(body, T.ArrayType(element_schema))
+    return parse_json(body, T.ArrayType(element_schema))
 
 
 def distinct_versions(docs: DataFrame) -> DataFrame:

@@ -19,30 +19,8 @@ from millwright.operators import research as RS
 from millwright.operators import totals as TT
 from millwright.operators.cadence import cadence_frames as _cadence_frames
 from millwright.operators.cadence import snapshot_cadence as _snapshot_cadence
-from millwright.session import shared_checkpoint_root
-from millwright.sources.tables import FRAME_TABLES, FactoryTables, table_path
-
-
-# Tier maps by tech-catalogue version (path, size and modification time).
-_TIER_MAPS: dict[tuple, dict[int, int]] = {}
-
-# Checkpointed frame contexts by application and versions of the tables they
-# read.
-CONTEXT_TABLES = ("games", "tech_states", "tech_protos", "bonus_levels")
-_CONTEXTS: dict[tuple, DataFrame] = {}
-
-
-def dataset_version(spark: SparkSession, path: str) -> tuple | None:
-    """``(path, bytes, modification time)`` of a dataset, or None when it
-    cannot be read; a changed catalogue gets a new version."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        status = fs.getFileStatus(hadoop_path)
-        return (path, int(fs.getContentSummary(hadoop_path).getLength()), int(status.getModificationTime()))
-    except Exception:
-        return None
+from millwright.session import shared_checkpoint_root, stored
+from millwright.sources.tables import FRAME_TABLES, FactoryTables
 
 
 class FrameTables:
@@ -83,21 +61,14 @@ class FactoryModel:
         if tier_map is not None:
             self.__dict__["tier_map"] = tier_map
 
-    # Research tiers are resolved once per version of the tech catalogue: at
-    # most three catalogue rows.
+    # Research tiers are resolved once per model: at most three catalogue rows.
     @cached_property
     def tiers(self) -> DataFrame:
         return RS.rank_tech_tiers(self.tables.tech_protos)
 
     @cached_property
     def tier_map(self) -> dict[int, int]:
-        version = dataset_version(self.spark, table_path(self.data_dir, "tech_protos"))
-        if version is not None and version in _TIER_MAPS:
-            return _TIER_MAPS[version]
-        tiers = RS.tier_techs(self.tiers)
-        if version is not None:
-            _TIER_MAPS[version] = tiers
-        return tiers
+        return RS.tier_techs(self.tiers)
 
     @cached_property
     def context(self) -> DataFrame:
@@ -108,21 +79,10 @@ class FactoryModel:
 
     @cached_property
     def shared_context(self) -> DataFrame:
-        """The frame context computed once and checkpointed, for plans that
-        read it many times (every rate branch and the game stamp).  While the
-        tables it reads are unchanged, later models of the same folder in the
-        same application reuse the checkpoint."""
-        key = None
-        if not self.restricted:
-            versions = [dataset_version(self.spark, table_path(self.data_dir, t)) for t in CONTEXT_TABLES]
-            if all(v is not None for v in versions):
-                key = (self.spark.sparkContext.applicationId, id(self.spark), tuple(versions))
-        if key is not None and key in _CONTEXTS:
-            return _CONTEXTS[key]
-        checkpointed = self.context.checkpoint(eager=True)
-        if key is not None:
-            _CONTEXTS[key] = checkpointed
-        return checkpointed
+        """The frame context, written once and read by every plan of this
+        model that needs it (every rate branch and the game stamp).  Spark
+        then plans those joins with the table's real size."""
+        return stored(self.context, "context")
 
     @cached_property
     def contributions(self) -> DataFrame:
