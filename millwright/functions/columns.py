@@ -36,31 +36,6 @@ def safe_div(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def explode_pairs(
-    df: DataFrame,
-    ids: str | Column,
-    amounts: str | Column,
-    id_name: str = "item_id",
-    amount_name: str = "count",
-    position_name: str = "position",
-) -> DataFrame:
-    """One row per position of two parallel arrays.
-
-    The id array sets the length: a missing amount is null and surplus
-    amounts are ignored (``arrays_zip`` would pad to the longer array, so it
-    is not used).  Positions are 0-based.  The two array columns are dropped
-    from the result; all other columns are kept.
-    """
-    ids_c, amounts_c = col_or(ids), col_or(amounts)
-    keep = [c for c in df.columns]
-    exploded = df.select(
-        *keep,
-        F.posexplode(ids_c).alias(position_name, id_name),
-        amounts_c.alias("__amounts"),
-    )
-    return exploded.withColumn(amount_name, F.get(F.col("__amounts"), F.col(position_name))).drop("__amounts")
-
-
 def parse_json(text: Column, kind: T.DataType) -> Column:
     """``text`` parsed as one JSON value of ``kind``; null when it is cut off,
     of another kind, or followed by anything else.

@@ -107,14 +107,12 @@ def change_record_quarantine(records: DataFrame) -> DataFrame:
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Messages delivered more than once, byte for byte.
 
-    Values are first grouped by their SHA-256 digest, which shuffles 32 bytes
-    per record instead of the whole message; only records whose digest
-    repeats are then grouped by their exact bytes, so the result is exact.
+    The SHA-256 digest and the length stand in for a message's bytes, so no
+    message is shuffled.
     """
-    valued = records.filter(F.col("value").isNotNull()).select(*ARRIVAL_ORDER, "value", F.sha2("value", 256).alias("__digest"))
-    repeated = valued.groupBy("__digest").count().filter(F.col("count") > 1).select("__digest")
-    candidates = valued.join(repeated, "__digest", "left_semi")
-    groups = candidates.groupBy("__digest", "value").agg(
+    digest = [F.sha2("value", 256).alias("__digest"), F.length("value").alias("__length")]
+    valued = records.filter(F.col("value").isNotNull()).select(*ARRIVAL_ORDER, *digest)
+    groups = valued.groupBy("__digest", "__length").agg(
         F.min(F.struct(*ARRIVAL_ORDER)).alias("__first"),
         F.count(F.lit(1)).alias("copies"),
         F.max("timestamp").alias("last_timestamp"),

@@ -64,13 +64,18 @@ def current_vein_id() -> Column:
     return F.when(F.col("vein_count") != 0, F.get(F.col("veins"), F.col("current_vein_index"))).otherwise(F.lit(0))
 
 
-def miners_with_context(machines: DataFrame, veins: DataFrame, entities: DataFrame) -> DataFrame:
-    """Live miners with their current vein's product and amount and their
-    entity's station and miner links (null where missing)."""
+def miners_with_veins(machines: DataFrame, veins: DataFrame) -> DataFrame:
+    """Live miners with their current vein's product and amount (null where missing)."""
     miners = live_miners(machines).withColumn("vein_id", current_vein_id())
     vein = veins.select(*SNAP, "vein_id", F.col("product_id").alias("vein_product_id"), F.col("amount").alias("vein_amount"))
+    return miners.join(vein, SNAP + ["vein_id"], "left")
+
+
+def miners_with_context(machines: DataFrame, veins: DataFrame, entities: DataFrame) -> DataFrame:
+    """Live miners with their current vein and their entity's station and
+    miner links (null where missing)."""
     entity = entities.select(*SNAP, "entity_id", "station_id", "miner_id")
-    return miners.join(vein, SNAP + ["vein_id"], "left").join(entity, SNAP + ["entity_id"], "left")
+    return miners_with_veins(machines, veins).join(entity, SNAP + ["entity_id"], "left")
 
 
 def join_miner_context(machines: DataFrame, veins: DataFrame, entities: DataFrame) -> DataFrame:
@@ -79,9 +84,8 @@ def join_miner_context(machines: DataFrame, veins: DataFrame, entities: DataFram
     )
 
 
-def _miner_items(machines: DataFrame, veins: DataFrame, entities: DataFrame, planets: DataFrame) -> DataFrame:
-    water = planets.select(*SNAP, "water_item_id")
-    miners = miners_with_context(machines, veins, entities).join(water, SNAP, "left")
+def _miner_items(miners: DataFrame, planets: DataFrame) -> DataFrame:
+    miners = miners.join(planets.select(*SNAP, "water_item_id"), SNAP, "left")
     item = (
         F.when(F.col("type") == "Water", F.col("water_item_id"))
         .when(F.col("product_id") != 0, F.col("product_id"))
@@ -90,16 +94,16 @@ def _miner_items(machines: DataFrame, veins: DataFrame, entities: DataFrame, pla
     return miners.withColumn("item_id", item).filter(F.coalesce(F.col("item_id"), F.lit(0)) != 0)
 
 
-def miner_product(machines: DataFrame, veins: DataFrame, entities: DataFrame, planets: DataFrame) -> DataFrame:
+def miner_product(machines: DataFrame, veins: DataFrame, planets: DataFrame) -> DataFrame:
     """The item each live miner extracts: the planet's water for water
     miners, else its own product, else its current vein's product.  Miners
     whose item is still 0 are dropped."""
-    return _miner_items(machines, veins, entities, planets).select(*ROW_KEY, "type", "item_id")
+    return _miner_items(miners_with_veins(machines, veins), planets).select(*ROW_KEY, "type", "item_id")
 
 
-def _miner_rate_rows(machines, veins, entities, planets, context) -> DataFrame:
+def _with_raw_rate(miners: DataFrame, planets: DataFrame, context: DataFrame) -> DataFrame:
     settings = context.select(*FRAME, "mining_speed_scale", "oil_speed_multiplier")
-    miners = _miner_items(machines, veins, entities, planets).join(settings, FRAME, "left")
+    miners = _miner_items(miners, planets).join(settings, FRAME, "left")
     frequency = safe_div(F.lit(60.0), F.col("period") / F.lit(600000.0))
     speed = F.lit(1e-4) * F.col("speed") * F.col("mining_speed_scale")
     base = frequency * speed
@@ -109,17 +113,21 @@ def _miner_rate_rows(machines, veins, entities, planets, context) -> DataFrame:
         .when(F.col("type") == "Vein", base * F.col("vein_count"))
         .otherwise(F.lit(0.0))
     )
+    return miners.withColumn("raw_rate", rate)
+
+
+def _miner_rate_rows(machines, veins, entities, planets, context) -> DataFrame:
     advanced = (F.col("type") == "Vein") & F.coalesce(
         (F.col("station_id") > 0) & (F.col("miner_id") > 0), F.lit(False)
     )
-    return miners.select(*ROW_KEY, "item_id", rate.alias("raw_rate"), advanced.alias("advanced"))
+    miners = _with_raw_rate(miners_with_context(machines, veins, entities), planets, context)
+    return miners.select(*ROW_KEY, "item_id", "raw_rate", advanced.alias("advanced"))
 
 
-def miner_rates(machines, veins, entities, planets, context) -> DataFrame:
+def miner_rates(machines, veins, planets, context) -> DataFrame:
     """Each live miner's extraction rate before the belt cap."""
-    return _miner_rate_rows(machines, veins, entities, planets, context).select(
-        *ROW_KEY, "item_id", F.col("raw_rate").alias("rate")
-    )
+    miners = _with_raw_rate(miners_with_veins(machines, veins), planets, context)
+    return miners.select(*ROW_KEY, "item_id", F.col("raw_rate").alias("rate"))
 
 
 def belt_cap(machines, veins, entities, planets, context, limit: float = BELT_LIMIT) -> DataFrame:

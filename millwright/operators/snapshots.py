@@ -33,9 +33,9 @@ def distinct_versions(docs: DataFrame) -> DataFrame:
 def current_versions(docs: DataFrame) -> DataFrame:
     """Each object's current version: greatest upload time, ties broken by
     the greater version id.  ``row_number() = 1`` limits each object to one
-    row before the shuffle."""
+    row before the shuffle, a version listed twice included."""
     w = Window.partitionBy("object_key").orderBy(F.desc("uploaded_at"), F.desc("version_id"))
-    return distinct_versions(docs).withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    return docs.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def elements(versions: DataFrame, keep: tuple[str, ...] = ("version_id",)) -> DataFrame:
@@ -57,7 +57,8 @@ def read_snapshot_rows(docs: DataFrame) -> DataFrame:
 def snapshot_versions(docs: DataFrame) -> DataFrame:
     """Per object: number of versions, the current version and whether it can
     be served, with its element count."""
-    counts = distinct_versions(docs).groupBy("object_key").agg(F.count(F.lit(1)).alias("versions"))
+    listed = distinct_versions(docs.select("object_key", "version_id"))
+    counts = listed.groupBy("object_key").agg(F.count(F.lit(1)).alias("versions"))
     current = current_versions(docs).select(
         "object_key",
         F.col("version_id").alias("current_version"),

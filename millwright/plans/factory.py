@@ -176,12 +176,13 @@ def join_miner_context(spark, data_dir):
 def miner_product(spark, data_dir):
     """The item each live miner extracts."""
     t = _model(spark, data_dir).tables
-    return R.miner_product(t.machines, t.veins, t.entities, t.planets)
+    return R.miner_product(t.machines, t.veins, t.planets)
 
 
 def miner_rates(spark, data_dir):
     """Each live miner's extraction rate before the belt limit."""
-    return R.miner_rates(*_model(spark, data_dir).miner_args())
+    m = _model(spark, data_dir)
+    return R.miner_rates(m.tables.machines, m.tables.veins, m.tables.planets, m.context)
 
 
 def belt_cap(spark, data_dir):

@@ -40,9 +40,8 @@ METRIC_COLUMNS = [name for name, _ in METRIC_FIELDS]
 SNAPSHOT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in SNAPSHOT_FIELDS])
 METRIC_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in METRIC_FIELDS])
 
-# Upsert key, ordering column and partition column of the current-state table.
+# Upsert key and partition column of the current-state table.
 RECORD_KEY = "Product_Planet_elapsed"
-ORDER_COLUMN = "event_time"
 PARTITION_COLUMN = "unique_game_identifier"
 
 # Tie-break order of latest_per_key after event_time: game time, then the

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from millwright.operators.contract import split_valid
 from millwright.operators.snapshots import distinct_versions, elements, parse_body
 from millwright.schemas import METRIC_COLUMNS, METRIC_SCHEMA, SNAPSHOT_COLUMNS
+from millwright.session import stored
 from millwright.sources.current_state import path_exists
 
 
-
 def epoch_second_millis(ts: Column) -> Column:
     """A timestamp truncated to the whole second, in epoch milliseconds."""
     return F.unix_seconds(ts) * F.lit(1000)
@@ -68,22 +68,28 @@ def unservable_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def _without_loaded(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The rows of versions that the table at ``path`` doesn't hold yet."""
+    if not path_exists(spark, path):
+        return rows
+    loaded = spark.read.schema("version_id string").parquet(path).distinct()
+    return rows.join(loaded, "version_id", "left_anti").select(*rows.columns)
+
+
 def load_versions(spark: SparkSession, docs: DataFrame, history_path: str, quarantine_path: str, report_path: str) -> dict:
     """Load snapshot versions into the history.
 
     Each version id is loaded once: versions listed twice count once, and
-    versions already in the history are skipped, so a re-run adds nothing.
+    each output skips the versions it already holds, so a re-run adds
+    nothing.  The history is written last: a version in it is complete, also
+    after a run that stopped between the writes.
     Valid elements are appended to the history, rejected ones go to the
     quarantine with their reasons, and bodies that are not JSON arrays are
     listed in the report.
     """
-    versions = distinct_versions(docs)
-    if path_exists(spark, history_path):
-        loaded = read_history(spark, history_path).select("version_id").distinct()
-        versions = versions.join(loaded, "version_id", "left_anti")
-    rows = version_rows(versions)
-    valid, rejected = split_valid(rows)
+    versions = _without_loaded(spark, distinct_versions(docs), history_path)
+    valid, rejected = split_valid(stored(version_rows(versions), "elements"))
+    _without_loaded(spark, rejected, quarantine_path).write.mode("append").parquet(quarantine_path)
+    _without_loaded(spark, unservable_versions(versions), report_path).write.mode("append").parquet(report_path)
     valid.select("version_id", "position", *METRIC_COLUMNS).write.mode("append").parquet(history_path)
-    rejected.write.mode("append").parquet(quarantine_path)
-    unservable_versions(versions).write.mode("append").parquet(report_path)
     return {"history": history_path, "quarantine": quarantine_path, "report": report_path}

@@ -81,11 +81,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select("game_id", "e.planet_id", "e.item_id", *[F.col("e")[c].alias(c) for c in SNAPSHOT_COLUMNS])
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """All published versions, in the shape of a versioned object listing."""
-    return spark.read.schema(SNAPSHOT_DOC_SCHEMA).parquet(f"{path}/versions")
-
-
 def read_snapshot(docs: DataFrame) -> DataFrame:
     """Serve the current snapshot of every object: one row per element of its
     newest version (object_key, position and the 12 metric columns)."""

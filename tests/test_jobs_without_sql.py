@@ -71,9 +71,14 @@ def test_history_load_twice_adds_nothing(spark, data_dir, scratch):
     docs = spark.read.parquet(f"{data_dir}/snapshot_docs.parquet")
     paths = [f"{scratch}/{p}" for p in ("h", "q", "r")]
     H.load_versions(spark, docs, *paths)
-    first = H.read_history(spark, paths[0]).count()
+    counts = lambda: [spark.read.parquet(p).count() for p in paths]
+    first = counts()
     H.load_versions(spark, docs, *paths)
-    assert H.read_history(spark, paths[0]).count() == first
+    assert counts() == first
+    # A load that stopped before its last write is completed by the next one.
+    paths[0] = f"{scratch}/h2"
+    H.load_versions(spark, docs, *paths)
+    assert counts() == first
 
 
 def test_change_events_round_trip_on_history(spark, data_dir):

@@ -28,7 +28,7 @@ def test_miner_rates_per_type(spark):
     veins = frame_df(spark, "veins", [{"game_id": "g1", "tick": 3600, "planet_id": 1, "vein_id": 5, "product_id": 1007, "amount": 50000}])
     planets = frame_df(spark, "planets", [planet(water=1000)])
     ctx = context_rows(spark, [game()])
-    rates = R.miner_rates(machines, veins, empty(spark, "entities"), planets, ctx)
+    rates = R.miner_rates(machines, veins, planets, ctx)
     by_slot = rates_by_slot(rates)
     assert by_slot[1] == pytest.approx(50.0)
     assert by_slot[2] == pytest.approx(120.0)
@@ -59,7 +59,7 @@ def test_miner_without_item_is_dropped(spark):
         machine("miner", slot=1, type="Vein", product_id=0, period=600000, speed=10000, vein_count=1, veins=[99], current_vein_index=0, entity_id=1),
         machine("miner", slot=2, type="Vein", product_id=0, period=600000, speed=10000, vein_count=1, veins=[5], current_vein_index=3, entity_id=2),
     ])
-    product = R.miner_product(machines, empty(spark, "veins"), empty(spark, "entities"), frame_df(spark, "planets", [planet()]))
+    product = R.miner_product(machines, empty(spark, "veins"), frame_df(spark, "planets", [planet()]))
     assert product.count() == 0
 
 

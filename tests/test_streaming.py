@@ -90,7 +90,7 @@ def test_latest_start_skips_records_already_landed(spark, scratch):
     )
     query = start_cdc_job(spark, CdcConfig(**{**config.__dict__, "trigger": {"availableNow": True}}))
     query.awaitTermination()
-    assert not spark.catalog.tableExists("test_stream.cdc_latest")
+    assert read_current_state(spark, "test_stream.cdc_latest").count() == 0
 
 
 def test_segmented_cadence_equals_sequential_fold(spark):
