@@ -27,6 +27,8 @@ BANDS, ROWS = 8, 2
 BANDS_ALIKE = 4
 # Buckets of up to SMALL members are compared in full, larger ones in random cells of about CELL.
 SMALL, CELL = 16, 16
+# Buckets of more than CROWD members are left to the second hashing alone.
+CROWD = 128
 PAIRS_AT_ONCE = 500
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**62, 2 * BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,40 +94,66 @@ def _signatures(length: int):
     return run
 
 
+def _set_pairs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Parts of batches of ``a, b, text_a, text_b``, each with the shingle sets of its pairs."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
+            part = batch.slice(start, PAIRS_AT_ONCE)
+            sides = []
+            for column in (2, 3):
+                sets = []
+                for row, to, words in word_runs(part.column(column)):
+                    values, starts = shingle_sets(words, length)
+                    sets += [values[i:j] for i, j in zip(starts[:-1], starts[1:])]
+                sides.append(sets)
+            yield part.select(["a", "b"]), list(zip(*sides))
+
+
 def _confirm(length: int, percent: int):
     """Batches of ``a, b, text_a, text_b`` to the pairs whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
-                part = batch.slice(start, PAIRS_AT_ONCE)
-                sides = []
-                for column in (2, 3):
-                    sets = []
-                    for row, to, words in word_runs(part.column(column)):
-                        values, starts = shingle_sets(words, length)
-                        sets += [values[i:j] for i, j in zip(starts[:-1], starts[1:])]
-                    sides.append(sets)
-                good = []
-                for x, y in zip(*sides):
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    good.append(100 * common >= percent * (len(both) - common) and common > 0)
-                yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+        for pairs, sets in _set_pairs(batches, length):
+            good = []
+            for x, y in sets:
+                both = np.concatenate([x, y])
+                both.sort(kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
+                good.append(100 * common >= percent * (len(both) - common) and common > 0)
+            yield pairs.filter(pa.array(good, pa.bool_()))
+
+    return run
+
+
+def _differences(length: int):
+    """Batches of ``a, b, text_a, text_b`` to ``a, b`` and two collections of minhashes of the shingles that only one text has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, sets in _set_pairs(batches, length):
+            least = np.zeros((len(sets), 2 * BANDS), np.uint64)
+            for i, (x, y) in enumerate(sets):
+                apart = np.setxor1d(x, y, assume_unique=True)
+                apart ^= apart >> np.uint64(23)
+                least[i] = [(apart * seed).min() for seed in _SEEDS[: 2 * BANDS]]
+            ends = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
+            bands = [pa.ListArray.from_arrays(ends, least.view(np.int64)[:, i : i + BANDS].ravel()) for i in (0, BANDS)]
+            yield pa.RecordBatch.from_arrays([*pairs.columns, *bands], ["a", "b", "left", "right"])
 
     return run
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    text = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
+    return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Those of ``a, b`` whose texts are near-duplicates."""
     side = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("left").alias(f"{c}_left"), F.col("right").alias(f"{c}_right"))
     alike = F.size(F.array_intersect("a_left", "b_left")) + F.size(F.array_intersect("a_right", "b_right")) >= BANDS_ALIKE
     near = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(near & alike).select("a", "b")
-    text = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    full = likely.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
-    return stored(full.mapInArrow(_confirm(length, percent), pairs.select("a", "b").schema), "links")
+    return stored(_with_texts(likely, texts).mapInArrow(_confirm(length, percent), pairs.select("a", "b").schema), "links")
 
 
 def near_duplicates(
@@ -142,11 +170,14 @@ def near_duplicates(
     ``component_id`` and is kept.
 
     Equal shingle sets are merged first, so copies cost one comparison.  Then every
-    document is compared with the smallest key in its buckets, and later rounds compare
-    members of a bucket that are not yet joined: all of them where there are at most
-    16, else those in the same random cell, in each of the 64 tables, until a
-    round finds no further link.  In such large buckets a document that resembles very few
-    members of a group can stay apart from it.
+    document is compared with the most central one in its buckets, and all members of
+    small buckets (up to 16) that are still apart with each other.  In larger buckets,
+    documents are hashed again by how they differ from their centre.  Two that share no
+    such difference resemble each other at most as much as each resembles the centre,
+    so a link that the centre doesn't give already needs a shared one.  Buckets of this
+    second hashing with over 16 members are compared in random cells, dealt anew until
+    a round finds no further link; there, a document that resembles very few members of
+    a group can stay apart from it.
     """
     kind = docs.schema[key].dataType
     fields = [T.StructField("key", kind), *(T.StructField(c, T.LongType()) for c in ("n", "sum1", "sum2"))]
@@ -161,16 +192,32 @@ def near_duplicates(
     tables = F.flatten(F.transform("left", lambda x: F.transform("right", lambda y: F.xxhash64(x, y))))
     keys = classes.select("id", F.explode(tables).alias("bucket"))
     buckets = keys.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("members"))
-    members = stored(keys.join(buckets.where("first < last"), "bucket").drop("last"), "members")
+    members = stored(keys.join(buckets.where("first < last"), "bucket").drop("first", "last"), "members")
     involved = members.select("id").distinct()
     classes = stored(classes.join(involved, "id", "left_semi"), "candidates")
     texts = stored(source.withColumnRenamed("key", "id").join(involved, "id", "left_semi"), "texts")
 
-    # First the smallest id that any table offers, which joins most of a group at the cost of one pair each.
-    leaders = members.groupBy("id").agg(F.min("first").alias("first")).where("first < id")
-    tested = stored(leaders.select(F.col("first").alias("a"), F.col("id").alias("b")), "pairs")
+    # First the most central document that any table offers: the one that meets most others over all tables.
+    # It is the likeliest to resemble the rest, so one pair each joins most of a group.
+    meets = members.groupBy("id").agg(F.sum("members").alias("met"))
+    centres = members.join(meets, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("centre"))
+    nearest = members.join(centres, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
+    pair = nearest.where(F.col("centre.id") != F.col("id")).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+    tested = stored(pair, "pairs")
     links = _similar(tested, classes, texts, length, percent)
     roots, turn = component_roots(links), 0
+
+    # Members of large buckets meet again where they differ from their centre in the same way.
+    crowded = members.where(F.col("members") > SMALL).select("id").distinct()
+    spokes = nearest.where(F.col("centre.id") != F.col("id")).join(crowded, "id", "left_semi").select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
+    pair_type = [T.StructField(c, kind) for c in ("a", "b")]
+    differing = _with_texts(spokes, texts).mapInArrow(_differences(length), T.StructType([*pair_type, *fields[-2:]]))
+    tables = F.flatten(F.transform("left", lambda x: F.transform("right", lambda y: F.xxhash64("b", x, y))))
+    rooted = stored(differing, "differences").join(roots.withColumnRenamed("id", "a"), "a", "left")
+    keys = rooted.select(F.col("a").alias("id"), F.coalesce("root", "a").alias("root"), F.explode(tables).alias("bucket"))
+    mixed = keys.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("members")).where("first < last")
+    again = keys.join(mixed, "bucket").select("bucket", "id", "members")
+    members = stored(members.where(F.col("members") <= CROWD).select("bucket", "id", "members").unionByName(again), "members")
     while True:
         labels = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         if turn:
