@@ -3,8 +3,8 @@
 Two small collections of ``BANDS`` bands, each of ``ROWS`` minhashes, are computed
 for every document.  Every band of the first collection paired with every band
 of the second makes a table key, so 32 minhashes give 64 tables of four
-minhashes each.  Documents that share a key are candidates, and every link is
-confirmed on the full shingle sets of the two texts.
+minhashes each.  Documents that share a key are candidates.  They meet in cells of
+bounded size, where all members are compared by their full shingle sets at once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +23,10 @@ from millwright.session import stored
 from millwright.sources.tables import read_table
 
 BANDS, ROWS = 8, 2
-# A pair at similarity 0.8 agrees on fewer of its 16 bands once in 4,000 times.
-BANDS_ALIKE = 4
-# Buckets of up to SMALL members are compared in full, larger ones in random cells of about CELL.
-SMALL, CELL = 16, 16
-# Buckets of more than CROWD members are left to the second hashing alone.
-CROWD = 128
-PAIRS_AT_ONCE = 500
+# A block holds about so many documents and shingles at most; a cell is one block or two.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 18
+# Shells around a group's centre, counted in quarters of the largest distance of a link.
+SHELLS = 4
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**62, 2 * BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -94,66 +91,95 @@ def _signatures(length: int):
     return run
 
 
-def _set_pairs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Parts of batches of ``a, b, text_a, text_b``, each with the shingle sets of its pairs."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
-            part = batch.slice(start, PAIRS_AT_ONCE)
-            sides = []
-            for column in (2, 3):
-                sets = []
-                for row, to, words in word_runs(part.column(column)):
-                    values, starts = shingle_sets(words, length)
-                    sets += [values[i:j] for i, j in zip(starts[:-1], starts[1:])]
-                sides.append(sets)
-            yield part.select(["a", "b"]), list(zip(*sides))
-
-
-def _confirm(length: int, percent: int):
-    """Batches of ``a, b, text_a, text_b`` to the pairs whose full shingle sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs, sets in _set_pairs(batches, length):
-            good = []
-            for x, y in sets:
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= percent * (len(both) - common) and common > 0)
-            yield pairs.filter(pa.array(good, pa.bool_()))
+def _sets(column: pa.ChunkedArray | pa.Array, length: int) -> list[np.ndarray]:
+    """The shingle set of every text."""
+    sets = []
+    for chunk in getattr(column, "chunks", [column]):
+        for _, _, words in word_runs(chunk):
+            values, starts = shingle_sets(words, length)
+            sets += [values[i:j] for i, j in zip(starts[:-1], starts[1:])]
+    return sets
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    sizes = np.array([len(x) for x in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    new = np.append(True, values[1:] != values[:-1])
+    number = np.cumsum(new) - 1
+    shared = np.bincount(number)[number] > 1
+    number, owner = np.cumsum(new[shared]) - 1, owner[shared]
+    common = np.diag(sizes.astype(float))
+    width = max(256, (1 << 21) // len(sets))
+    for start in range(0, number[-1] + 1 if len(number) else 0, width):
+        i, j = np.searchsorted(number, [start, start + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[i:j], number[i:j] - start] = 1
+        common += holds @ holds.T
+    np.fill_diagonal(common, sizes)
+    return common
+
+
+def _cell_links(length: int, percent: int):
+    """A cell's ``id, text`` to links ``a, b`` that join what its near-duplicates join."""
+
+    def run(cell: pa.Table) -> pa.Table:
+        common = common_counts(_sets(cell["text"], length))
+        sizes = common.diagonal()
+        linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0)
+        roots = np.arange(len(sizes))
+        while True:
+            nearest = np.where(linked, roots, len(sizes)).min(1, initial=len(sizes))
+            nearest = np.minimum(nearest, roots)
+            if (nearest == roots).all():
+                break
+            roots = nearest
+        joined = np.flatnonzero(roots != np.arange(len(sizes)))
+        return pa.table({"a": cell["id"].take(pa.array(roots[joined])), "b": cell["id"].take(pa.array(joined))})
 
     return run
 
 
-def _differences(length: int):
-    """Batches of ``a, b, text_a, text_b`` to ``a, b`` and two collections of minhashes of the shingles that only one text has."""
+def _distances(length: int, percent: int):
+    """Batches of ``group, id, n, text, centre`` to the shell of each text around the centre, and whether they link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs, sets in _set_pairs(batches, length):
-            least = np.zeros((len(sets), 2 * BANDS), np.uint64)
-            for i, (x, y) in enumerate(sets):
-                apart = np.setxor1d(x, y, assume_unique=True)
-                apart ^= apart >> np.uint64(23)
-                least[i] = [(apart * seed).min() for seed in _SEEDS[: 2 * BANDS]]
-            ends = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-            bands = [pa.ListArray.from_arrays(ends, least.view(np.int64)[:, i : i + BANDS].ravel()) for i in (0, BANDS)]
-            yield pa.RecordBatch.from_arrays([*pairs.columns, *bands], ["a", "b", "left", "right"])
+        for batch in batches:
+            shells, linked = [], []
+            for x, y in zip(_sets(batch.column(3), length), _sets(batch.column(4), length)):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                every = len(x) + len(y) - common
+                shells.append(SHELLS * 100 * (every - common) // (every * max(1, 100 - percent)))
+                linked.append(100 * common >= percent * every)
+            columns = [*batch.columns[:3], pa.array(shells, pa.int64()), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "id", "n", "shell", "linked"])
 
     return run
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    text = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+def _blocks_needed() -> Column:
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+
 
+def _shell_cells(dealt: DataFrame) -> DataFrame:
+    """Cells for all pairs of ``group, id, n, shell`` that can be links: ``group, cell, id``.
 
-def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those of ``a, b`` whose texts are near-duplicates."""
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("n").alias(f"{c}_n"), F.col("left").alias(f"{c}_left"), F.col("right").alias(f"{c}_right"))
-    alike = F.size(F.array_intersect("a_left", "b_left")) + F.size(F.array_intersect("a_right", "b_right")) >= BANDS_ALIKE
-    near = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(near & alike).select("a", "b")
-    return stored(_with_texts(likely, texts).mapInArrow(_confirm(length, percent), pairs.select("a", "b").schema), "links")
+    The distance between two sets is at least the difference of their distances to
+    the centre, so links lie within ``SHELLS`` shells.  Members of the innermost ones are
+    linked through the centre and need no cell of their own.
+    """
+    counts = stored(dealt.groupBy("group", "shell").agg(_blocks_needed().alias("blocks")), "shells")
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    dealt = dealt.join(counts, ["group", "shell"]).select("group", "id", F.struct("shell", block.alias("block")).alias("one"))
+    one = counts.select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "shell")
+    one = one.select("group", F.struct("shell", "block").alias("one"))
+    near = (F.col("two.shell") - F.col("one.shell") <= SHELLS) & (F.col("two.shell") >= SHELLS) & (F.col("one") <= F.col("two"))
+    pairs = stored(one.join(one.withColumnRenamed("one", "two"), "group").where(near), "cells")
+    cell = F.struct("one", "two").alias("cell")
+    ends = pairs.select("group", cell, F.explode(F.array_distinct(F.array("one", "two"))).alias("one"))
+    return dealt.join(ends, ["group", "one"]).select("group", "cell", "id")
 
 
 def near_duplicates(
@@ -169,15 +195,14 @@ def near_duplicates(
     null key join groups but never name one; a group of such rows only has a null
     ``component_id`` and is kept.
 
-    Equal shingle sets are merged first, so copies cost one comparison.  Then every
-    document is compared with the most central one in its buckets, and all members of
-    small buckets (up to 16) that are still apart with each other.  In larger buckets,
-    documents are hashed again by how they differ from their centre.  Two that share no
-    such difference resemble each other at most as much as each resembles the centre,
-    so a link that the centre doesn't give already needs a shared one.  Buckets of this
-    second hashing with over 16 members are compared in random cells, dealt anew until
-    a round finds no further link; there, a document that resembles very few members of
-    a group can stay apart from it.
+    Equal shingle sets are merged first, so copies cost one comparison.  Table keys that
+    share documents are gathered into groups, and every two documents that share a
+    key meet in a group.  Groups of up to 512 documents are compared in one cell.  Larger
+    ones are first compared with their centre.  Documents close to it are linked by that
+    alone; the others meet, in cells of two blocks, those at a distance from the centre
+    that allows a link.  The work thus grows with the square of a group's size only for texts
+    that are far from its centre.  A pair at exactly 80% shares no key, and can be
+    missed, once in 1,700 times.
     """
     kind = docs.schema[key].dataType
     fields = [T.StructField("key", kind), *(T.StructField(c, T.LongType()) for c in ("n", "sum1", "sum2"))]
@@ -190,50 +215,29 @@ def near_duplicates(
     ids = stored(rows.where("n > 0").groupBy(*same).agg(F.min("key").alias("id")), "classes")
     classes = rows.where("n > 0").join(ids, same).where(F.col("key") == F.col("id")).select("id", "n", "left", "right")
     tables = F.flatten(F.transform("left", lambda x: F.transform("right", lambda y: F.xxhash64(x, y))))
-    keys = classes.select("id", F.explode(tables).alias("bucket"))
-    buckets = keys.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("members"))
-    members = stored(keys.join(buckets.where("first < last"), "bucket").drop("first", "last"), "members")
-    involved = members.select("id").distinct()
-    classes = stored(classes.join(involved, "id", "left_semi"), "candidates")
-    texts = stored(source.withColumnRenamed("key", "id").join(involved, "id", "left_semi"), "texts")
-
-    # First the most central document that any table offers: the one that meets most others over all tables.
-    # It is the likeliest to resemble the rest, so one pair each joins most of a group.
-    meets = members.groupBy("id").agg(F.sum("members").alias("met"))
-    centres = members.join(meets, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("centre"))
-    nearest = members.join(centres, "bucket").groupBy("id").agg(F.max("centre").alias("centre"))
-    pair = nearest.where(F.col("centre.id") != F.col("id")).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-    tested = stored(pair, "pairs")
-    links = _similar(tested, classes, texts, length, percent)
-    roots, turn = component_roots(links), 0
-
-    # Members of large buckets meet again where they differ from their centre in the same way.
-    crowded = members.where(F.col("members") > SMALL).select("id").distinct()
-    spokes = nearest.where(F.col("centre.id") != F.col("id")).join(crowded, "id", "left_semi").select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
-    pair_type = [T.StructField(c, kind) for c in ("a", "b")]
-    differing = _with_texts(spokes, texts).mapInArrow(_differences(length), T.StructType([*pair_type, *fields[-2:]]))
-    tables = F.flatten(F.transform("left", lambda x: F.transform("right", lambda y: F.xxhash64("b", x, y))))
-    rooted = stored(differing, "differences").join(roots.withColumnRenamed("id", "a"), "a", "left")
-    keys = rooted.select(F.col("a").alias("id"), F.coalesce("root", "a").alias("root"), F.explode(tables).alias("bucket"))
-    mixed = keys.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("members")).where("first < last")
-    again = keys.join(mixed, "bucket").select("bucket", "id", "members")
-    members = stored(members.where(F.col("members") <= CROWD).select("bucket", "id", "members").unionByName(again), "members")
-    while True:
-        labels = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        if turn:
-            labels = labels.where(F.col("members") > SMALL)
-        spread = F.when(F.col("members") > SMALL, F.ceil(F.col("members") / CELL)).otherwise(1)
-        cells = stored(labels.select("bucket", F.pmod(F.xxhash64("bucket", "id", F.lit(turn)), spread).alias("cell"), "id", "root"), "cells")
-        other = cells.select("bucket", "cell", *(F.col(c).alias(f"b_{c}") for c in ("id", "root"))).withColumnRenamed("b_id", "b")
-        apart = (F.col("id") < F.col("b")) & (F.col("root") != F.col("b_root"))
-        pairs = cells.join(other, ["bucket", "cell"]).where(apart)
-        pairs = pairs.select(F.col("id").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        more = _similar(pairs, classes, texts, length, percent)
-        if more.isEmpty():
-            break
-        tested, links, turn = tested.unionByName(pairs), links.unionByName(more), turn + 1
-        roots = component_roots(links)
+    keys = classes.select("id", "n", F.explode(tables).alias("bucket"))
+    buckets = keys.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    members = stored(keys.join(buckets, "bucket"), "members")
+
+    # A bucket belongs to the group of the smallest id that any of its members meets.
+    nearest = members.groupBy("id").agg(F.min("first").alias("nearest"))
+    groups = members.join(nearest, "id").groupBy("bucket").agg(F.min("nearest").alias("group"))
+    placed = stored(members.join(groups, "bucket").select("group", "id", "n").distinct(), "placed")
+    texts = stored(source.withColumnRenamed("key", "id").join(placed.select("id").distinct(), "id", "left_semi"), "texts")
+
+    large = stored(placed.groupBy("group").agg(_blocks_needed().alias("blocks")).where("blocks > 1").select("group"), "large")
+    whole = placed.join(large, "group", "left_anti")
+    centres = texts.select(F.col("id").alias("group"), F.col("text").alias("centre"))
+    spokes = placed.join(large, "group", "left_semi").join(texts, "id").join(centres, "group").select("group", "id", "n", "text", "centre")
+    dealt = [T.StructField("group", kind), T.StructField("id", kind), *(T.StructField(c, T.LongType()) for c in ("n", "shell")), T.StructField("linked", T.BooleanType())]
+    dealt = stored(spokes.mapInArrow(_distances(length, percent), T.StructType(dealt)), "distances")
+
+    cells = _shell_cells(dealt)
+    cells = cells.unionByName(whole.select("group", F.lit(None).cast(cells.schema["cell"].dataType).alias("cell"), "id"))
+    pair = T.StructType([T.StructField(c, kind) for c in ("a", "b")])
+    links = cells.join(texts, "id").groupBy("group", "cell").applyInArrow(_cell_links(length, percent), pair)
+    links = links.unionByName(dealt.where("linked").select(F.col("group").alias("a"), F.col("id").alias("b")))
+    roots = component_roots(stored(links, "links"))
 
     named = rows.select("key", *same).join(ids, same, "left").join(roots, "id", "left")
     component = F.coalesce("root", "id", "key")
