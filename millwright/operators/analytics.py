@@ -58,18 +58,18 @@ def utilisation(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def latest_frames(context: DataFrame) -> DataFrame:
+def latest_frames(games: DataFrame) -> DataFrame:
     """Each game's latest captured frame: greatest ``captured_at``, then the
     greater tick."""
-    latest = context.groupBy("game_id").agg(F.max(F.struct("captured_at", "tick")).alias("__latest"))
+    latest = games.groupBy("game_id").agg(F.max(F.struct("captured_at", "tick")).alias("__latest"))
     return latest.select("game_id", F.col("__latest.tick").alias("tick"))
 
 
-def top_deficits(snapshot: DataFrame, context: DataFrame, top: int = 10) -> DataFrame:
-    """Each game's items with the largest theoretical shortfall at its latest
-    frame, ranked by shortfall then item id (a top-``top`` report)."""
-    rows = snapshot.join(latest_frames(context), FRAME, "left_semi")
-    deficits = rows.groupBy("game_id", "item_id", "Product").agg(
+def top_deficits(snapshot: DataFrame, top: int = 10) -> DataFrame:
+    """Each game's items with the largest theoretical shortfall, ranked by
+    shortfall then item id (a top-``top`` report).  ``snapshot`` holds one
+    frame of each game."""
+    deficits = snapshot.groupBy("game_id", "item_id", "Product").agg(
         F.sum(F.col("consumption_theoretical") - F.col("production_theoretical")).alias("deficit")
     ).filter(F.col("deficit") > 0)
     rank = F.row_number().over(Window.partitionBy("game_id").orderBy(F.desc("deficit"), F.asc("item_id")))

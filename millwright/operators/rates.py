@@ -13,11 +13,13 @@ its own struct column from the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import safe_div
-from millwright.operators.machines import FRAME, SNAP, live_of_kind
+from millwright.operators.machines import FRAME, KIND_STRUCT, SNAP, live_machines, live_of_kind
 
 # The belt limit: the fastest belt carries 1,800 items per minute.
 BELT_LIMIT = 1800.0
@@ -28,6 +30,9 @@ TICKS_PER_SECOND = 60.0
 
 ROW_KEY = SNAP + ["slot"]
 
+# Gives the column of a field of the machine's struct.
+Fields = Callable[[str], Column]
+
 
 def _entries(ids: Column, amounts: Column, tag: str | None = None) -> Column:
     """Array of ``struct(tag, position, item_id, amount)`` over two parallel
@@ -41,14 +46,17 @@ def _entries(ids: Column, amounts: Column, tag: str | None = None) -> Column:
     return F.transform(ids, entry)
 
 
+def _recipe_entries(c: Fields, require_tag: str, product_tag: str) -> Column:
+    return F.concat(
+        _entries(c("requires"), c("require_counts"), require_tag),
+        _entries(c("products"), c("product_counts"), product_tag),
+    )
+
+
 def _recipe_rows(df: DataFrame, require_tag: str, product_tag: str) -> DataFrame:
     """One row per recipe position of ``requires`` and ``products``, in a
     single generator pass (no second scan of the machines)."""
-    both = F.concat(
-        _entries(F.col("requires"), F.col("require_counts"), require_tag),
-        _entries(F.col("products"), F.col("product_counts"), product_tag),
-    )
-    return df.select("*", F.inline(both))
+    return df.select("*", F.inline(_recipe_entries(F.col, require_tag, product_tag)))
 
 
 # ---------------------------------------------------------------- miners
@@ -158,24 +166,26 @@ def _assemblers(machines: DataFrame, context: DataFrame) -> DataFrame:
     return live_of_kind(machines, "assembler").filter(F.col("recipe_id") != 0).join(bonus, FRAME, "inner")
 
 
+def _assembler_pace(c: Fields) -> Column:
+    f = safe_div(F.lit(60.0), c("time_spend") / F.lit(600000.0))
+    s = F.lit(1e-4) * F.greatest(c("speed_override"), c("speed"))
+    accelerate = F.coalesce(c("force_acc_mode"), F.lit(False))
+    return F.when(accelerate, f * (s + s * F.col("acc"))).otherwise((f + f * F.col("inc")) * s)
+
+
 def assembler_rates(machines: DataFrame, context: DataFrame) -> DataFrame:
     """Live assemblers with a recipe: ``f = 60 / (time_spend / 600000)``,
     ``s = 1e-4 * max(speed_override, speed)``; speed mode raises ``s`` by the
     speed bonus, otherwise ``f`` grows by the productivity bonus.  Inputs and
     outputs each run at ``f * s * count``."""
-    df = _assemblers(machines, context)
-    f = safe_div(F.lit(60.0), F.col("time_spend") / F.lit(600000.0))
-    s = F.lit(1e-4) * F.greatest(F.col("speed_override"), F.col("speed"))
-    accelerate = F.coalesce(F.col("force_acc_mode"), F.lit(False))
-    f = F.when(accelerate, f).otherwise(f + f * F.col("inc"))
-    s = F.when(accelerate, s + s * F.col("acc")).otherwise(s)
-    rows = _recipe_rows(df.select(*ROW_KEY, f.alias("f"), s.alias("s"), "requires", "require_counts", "products", "product_counts"), "consume", "produce")
+    return _paced_recipes(_assemblers(machines, context), _assembler_pace(F.col))
+
+
+def _paced_recipes(df: DataFrame, pace: Column) -> DataFrame:
+    """Every input and output of a recipe at ``pace * count``."""
+    rows = _recipe_rows(df.select(*ROW_KEY, pace.alias("pace"), "requires", "require_counts", "products", "product_counts"), "consume", "produce")
     return rows.select(
-        *ROW_KEY,
-        F.col("tag").alias("direction"),
-        "position",
-        "item_id",
-        (F.col("f") * F.col("s") * F.col("amount")).alias("rate"),
+        *ROW_KEY, F.col("tag").alias("direction"), "position", "item_id", (F.col("pace") * F.col("amount")).alias("rate")
     )
 
 
@@ -184,24 +194,19 @@ def _matrix_labs(machines: DataFrame, context: DataFrame) -> DataFrame:
     return live_of_kind(machines, "lab").filter(F.col("matrix_mode")).join(bonus, FRAME, "inner")
 
 
+def _matrix_pace(c: Fields) -> Column:
+    accelerate = F.coalesce(c("force_acc_mode"), F.lit(False))
+    v = F.when(accelerate, F.floor(c("speed") * (F.lit(1.0) + F.col("acc")) + F.lit(0.1))).otherwise(c("speed"))
+    f = safe_div(F.lit(1.0), safe_div(c("time_spend") / F.lit(TICKS_PER_SECOND), F.lit(60.0) * v))
+    return F.when(accelerate, f).otherwise(f + f * F.col("inc"))
+
+
 def lab_matrix_rates(machines: DataFrame, context: DataFrame) -> DataFrame:
     """Labs making cubes: ``v`` is the lab speed, raised in speed mode to
     ``floor(speed * (1 + acc) + 0.1)``; ``f = 1 / (time_spend / 60 / (60 * v))``,
     raised by the productivity bonus outside speed mode; each input and output
     runs at ``f * count``."""
-    df = _matrix_labs(machines, context)
-    accelerate = F.coalesce(F.col("force_acc_mode"), F.lit(False))
-    v = F.when(accelerate, F.floor(F.col("speed") * (F.lit(1.0) + F.col("acc")) + F.lit(0.1))).otherwise(F.col("speed"))
-    f = safe_div(F.lit(1.0), safe_div(F.col("time_spend") / F.lit(TICKS_PER_SECOND), F.lit(60.0) * v))
-    f = F.when(accelerate, f).otherwise(f + f * F.col("inc"))
-    rows = _recipe_rows(df.select(*ROW_KEY, f.alias("f"), "requires", "require_counts", "products", "product_counts"), "consume", "produce")
-    return rows.select(
-        *ROW_KEY,
-        F.col("tag").alias("direction"),
-        "position",
-        "item_id",
-        (F.col("f") * F.col("amount")).alias("rate"),
-    )
+    return _paced_recipes(_matrix_labs(machines, context), _matrix_pace(F.col))
 
 
 def explode_recipe(machines: DataFrame) -> DataFrame:
@@ -291,62 +296,112 @@ def collector_rates(machines: DataFrame, planets: DataFrame, context: DataFrame)
 # -------------------------------------------------------- simple machines
 
 
+def _entry(direction: str, item: Column, rate: Column, when: Column | None = None) -> Column:
+    entry = F.struct(F.lit(direction).alias("tag"), F.lit(0).alias("position"), item.alias("item_id"), rate.alias("amount"))
+    return entry if when is None else F.when(when, entry)
+
+
+def _fractionator_entries(c: Fields) -> list[Column]:
+    rate = F.lit(1800.0) * c("produce_prob")
+    return [_entry("consume", c("fluid_id"), rate, c("fluid_id") != 0), _entry("produce", c("product_id"), rate, c("product_id") != 0)]
+
+
+def _launcher_entries(c: Fields) -> list[Column]:
+    cycle = c("charge_spend").cast("double") + c("cold_spend").cast("double")
+    return [_entry("consume", c("bullet_id"), safe_div(F.lit(60.0), cycle) * F.lit(600000.0))]
+
+
+def _fuel_entry(c: Fields) -> Column:
+    burns = (c("fuel_heat") > 0) & (c("fuel_id") > 0) & (c("product_id") == 0)
+    return _entry("consume", c("fuel_id"), F.lit(60.0 * TICKS_PER_SECOND) * c("use_fuel_per_tick") / c("fuel_heat"), burns)
+
+
+def _makes_product(c: Fields) -> Column:
+    return (c("product_id") != 0) & (c("product_heat") != 0)
+
+
+def _product_entry(c: Fields) -> Column:
+    rate = F.lit(60.0 * TICKS_PER_SECOND) * c("capacity_current_tick") / c("product_heat")
+    return _entry("produce", c("product_id"), rate, _makes_product(c))
+
+
+def _catalyst_entry(c: Fields) -> Column:
+    return _entry("consume", c("catalyst_id"), F.lit(CATALYST_RATE), _makes_product(c) & (c("catalyst_id") > 0))
+
+
+def _simple_rates(machines: DataFrame, kind: str, entries: list[Column]) -> DataFrame:
+    rows = live_of_kind(machines, kind).select(*ROW_KEY, F.inline(F.array_compact(F.array(*entries))))
+    return rows.select(*ROW_KEY, F.col("tag").alias("direction"), "item_id", F.col("amount").alias("rate"))
+
+
 def fractionator_rates(machines: DataFrame) -> DataFrame:
     """Fractionators: the fluid consumed and the product made, each at
     ``1800 * produce_prob`` and only when its id is not 0."""
-    df = live_of_kind(machines, "fractionator")
-    rate = F.lit(1800.0) * F.col("produce_prob")
-    sides = F.array(
-        F.struct(F.lit("consume").alias("direction"), F.col("fluid_id").alias("item_id"), rate.alias("rate")),
-        F.struct(F.lit("produce").alias("direction"), F.col("product_id").alias("item_id"), rate.alias("rate")),
-    )
-    return df.select(*ROW_KEY, F.inline(sides)).filter(F.col("item_id") != 0)
-
-
-def _launcher_rates(machines: DataFrame, kind: str) -> DataFrame:
-    df = live_of_kind(machines, kind)
-    cycle = F.col("charge_spend").cast("double") + F.col("cold_spend").cast("double")
-    rate = safe_div(F.lit(60.0), cycle) * F.lit(600000.0)
-    return df.select(*ROW_KEY, F.col("bullet_id").alias("item_id"), rate.alias("rate"))
+    return _simple_rates(machines, "fractionator", _fractionator_entries(F.col))
 
 
 def ejector_rates(machines: DataFrame) -> DataFrame:
     """Ejectors consume their loaded item at ``60 / (charge + cold) * 600000``,
     item 0 included."""
-    return _launcher_rates(machines, "ejector")
+    return _simple_rates(machines, "ejector", _launcher_entries(F.col)).drop("direction")
 
 
 def silo_rates(machines: DataFrame) -> DataFrame:
     """Silos consume their loaded item as ejectors do."""
-    return _launcher_rates(machines, "silo")
-
-
-def _generators(machines: DataFrame) -> DataFrame:
-    return live_of_kind(machines, "generator")
+    return _simple_rates(machines, "silo", _launcher_entries(F.col)).drop("direction")
 
 
 def generator_fuel_rates(machines: DataFrame) -> DataFrame:
     """Fuel-burning generators (fuel heat and fuel id set, no product)
     consume fuel at ``3600 * use_fuel_per_tick / fuel_heat``."""
-    df = _generators(machines).filter((F.col("fuel_heat") > 0) & (F.col("fuel_id") > 0) & (F.col("product_id") == 0))
-    rate = F.lit(60.0 * TICKS_PER_SECOND) * F.col("use_fuel_per_tick") / F.col("fuel_heat")
-    return df.select(*ROW_KEY, F.col("fuel_id").alias("item_id"), rate.alias("rate"))
-
-
-def _product_generators(machines: DataFrame) -> DataFrame:
-    return _generators(machines).filter((F.col("product_id") != 0) & (F.col("product_heat") != 0))
+    return _simple_rates(machines, "generator", [_fuel_entry(F.col)]).drop("direction")
 
 
 def generator_product_rates(machines: DataFrame) -> DataFrame:
     """Product-making generators (such as ray receivers making photons)
     produce at ``3600 * capacity_current_tick / product_heat``."""
-    df = _product_generators(machines)
-    rate = F.lit(60.0 * TICKS_PER_SECOND) * F.col("capacity_current_tick") / F.col("product_heat")
-    return df.select(*ROW_KEY, F.col("product_id").alias("item_id"), rate.alias("rate"))
+    return _simple_rates(machines, "generator", [_product_entry(F.col)]).drop("direction")
 
 
 def generator_catalyst_rates(machines: DataFrame) -> DataFrame:
     """Product-making generators with a catalyst consume it at 0.1 per
     minute, which rounds to 0 but still counts a consumer."""
-    df = _product_generators(machines).filter(F.col("catalyst_id") > 0)
-    return df.select(*ROW_KEY, F.col("catalyst_id").alias("item_id"), F.lit(CATALYST_RATE).alias("rate"))
+    return _simple_rates(machines, "generator", [_catalyst_entry(F.col)]).drop("direction")
+
+
+# ------------------------------------------------------ many kinds at once
+
+
+def own_rates(machines: DataFrame, context: DataFrame) -> DataFrame:
+    """Rates of all machines that need only their own fields and their
+    frame's bonus, from one scan: assemblers, cube-making labs,
+    fractionators, ejectors, silos and generators.
+
+    The same rows as those kinds' own functions give, with ``kind``.
+    Assemblers and labs of a frame without context are dropped, as there.
+    """
+    fields = lambda kind: lambda name: F.col(f"{KIND_STRUCT[kind]}.{name}")
+    entry_type = "array<struct<tag:string,position:int,item_id:int,amount:double>>"
+    crafting = {
+        "assembler": (_assembler_pace, fields("assembler")("recipe_id") != 0),
+        "lab": (_matrix_pace, fields("lab")("matrix_mode")),
+    }
+    simple = {
+        "fractionator": _fractionator_entries,
+        "ejector": _launcher_entries,
+        "silo": _launcher_entries,
+        "generator": lambda c: [_fuel_entry(c), _product_entry(c), _catalyst_entry(c)],
+    }
+    is_kind = lambda kind: F.col("kind") == kind
+    pace, entries = F.when(F.lit(False), F.lit(1.0)), F.when(F.lit(False), F.lit(None).cast(entry_type))
+    for kind, (pace_of, runs) in crafting.items():
+        pace = pace.when(is_kind(kind), pace_of(fields(kind)))
+        recipe = _recipe_entries(fields(kind), "consume", "produce").cast(entry_type)
+        entries = entries.when(is_kind(kind), F.when(F.col("in_context") & runs, recipe))
+    for kind, entries_of in simple.items():
+        entries = entries.when(is_kind(kind), F.array_compact(F.array(*entries_of(fields(kind)))).cast(entry_type))
+
+    bonus = context.select(*FRAME, "inc", "acc", F.lit(True).alias("in_context"))
+    rows = live_machines(machines.filter(F.col("kind").isin(*crafting, *simple))).join(bonus, FRAME, "left")
+    rows = rows.select(*ROW_KEY, "kind", pace.otherwise(F.lit(1.0)).alias("pace"), F.inline(entries))
+    return rows.select(*ROW_KEY, "kind", F.col("tag").alias("direction"), "item_id", (F.col("pace") * F.col("amount")).alias("rate"))

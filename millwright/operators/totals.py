@@ -40,19 +40,16 @@ def union_contributions(
     context: DataFrame,
 ) -> DataFrame:
     """Every machine contribution of every kind, as a bag: equal rows from
-    different machines or recipe positions all survive."""
+    different machines or recipe positions all survive.
+
+    Miners, researching labs and collectors have a scan each, as each needs
+    other tables; all other machines share one.
+    """
     parts = [
         _as_contribution(R.belt_cap(machines, veins, entities, planets, context), "miner", "produce"),
-        _as_contribution(R.assembler_rates(machines, context), "assembler"),
-        _as_contribution(R.fractionator_rates(machines), "fractionator"),
-        _as_contribution(R.ejector_rates(machines), "ejector", "consume"),
-        _as_contribution(R.silo_rates(machines), "silo", "consume"),
-        _as_contribution(R.lab_matrix_rates(machines, context), "lab"),
         _as_contribution(R.lab_research_rates(machines, tech_protos, tech_states, context), "lab", "consume"),
         _as_contribution(R.collector_rates(machines, planets, context), "station", "produce"),
-        _as_contribution(R.generator_fuel_rates(machines), "generator", "consume"),
-        _as_contribution(R.generator_product_rates(machines), "generator", "produce"),
-        _as_contribution(R.generator_catalyst_rates(machines), "generator", "consume"),
+        R.own_rates(machines, context).select(*SNAP, "kind", "slot", "item_id", "direction", "rate"),
     ]
     out = parts[0]
     for part in parts[1:]:

@@ -338,8 +338,8 @@ def utilisation(spark, data_dir):
 
 def top_deficits(spark, data_dir):
     """Each game's ten items with the largest shortfall at its latest frame."""
-    m = _model(spark, data_dir)
-    return A.top_deficits(m.snapshot, m.context)
+    latest = stored(A.latest_frames(FactoryTables(spark, data_dir).games), "latest")
+    return A.top_deficits(FactoryModel(spark, data_dir, frames=latest).snapshot)
 
 
 def research_cube_demand(spark, data_dir):

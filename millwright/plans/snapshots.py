@@ -21,7 +21,7 @@ from millwright.operators.cadence import snapshot_cadence as _cadence
 from millwright.operators.contract import check_contract as _check_contract
 from millwright.plans.factory import FactoryModel
 from millwright.schemas import ENVELOPE_SCHEMA, METRIC_COLUMNS
-from millwright.session import scratch_dir, unique_name
+from millwright.session import scratch_dir, stored, unique_name
 from millwright.sources import current_state as CS
 from millwright.sources import history as H
 from millwright.sources import snapshots as SP
@@ -155,5 +155,5 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the frames chosen by the snapshot cadence and return the
     documents served at the end."""
     games = read_table(spark, data_dir, "games")
-    model = FactoryModel(spark, data_dir, frames=_cadence(games))
+    model = FactoryModel(spark, data_dir, frames=stored(_cadence(games), "exported"))
     return _publish(spark, model.snapshot, model.tables.games)
