@@ -36,11 +36,15 @@ def test_latest_per_key_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan_text(df)
 
 
-def test_frame_context_is_checkpointed_once_per_folder(spark):
+def test_frame_context_is_written_once_per_model(spark):
     folder = str(data_root() / "sf0.001")
-    first = factory.FactoryModel(spark, folder).shared_context
-    second = factory.FactoryModel(spark, folder).shared_context
-    assert first is second
+    model = factory.FactoryModel(spark, folder)
+    whole = model.shared_context
+    assert model.shared_context is whole
     frames = spark.read.parquet(f"{folder}/games.parquet").select("game_id", "tick").limit(1)
-    restricted = factory.FactoryModel(spark, folder, frames=frames).shared_context
-    assert restricted is not first
+    assert factory.FactoryModel(spark, folder, frames=frames).shared_context.count() == 1 < whole.count()
+
+
+def test_contributions_scan_the_machines_four_times(spark):
+    text = plan_text(factory.union_contributions(spark, str(data_root() / "sf0.001")))
+    assert text.count("machines.parquet]") == 4
