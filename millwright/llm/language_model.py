@@ -7,20 +7,21 @@ context has a Krichevsky-Trofimov estimate of every choice, and context-tree
 weighting mixes the estimates of all depths by how well they explain the
 training text.
 
-Spark counts words and contexts over the whole training text.  The tree keeps
-the contexts that hold at least ``SHARE`` of all bytes, of which no depth can have more than
-``1 / SHARE`` whatever the corpus; what lies below is summed up in one rest node
-per context.  That makes the model small enough to send to every executor.
+Spark counts words and contexts over the whole training text.  Every context that
+occurs stays in a table, one row for each choice made after it.  The estimates are
+summed up depth by depth from the longest contexts to none, mixed on the way back, and
+joined to the bytes of the distinct words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.words import word_runs
@@ -28,7 +29,6 @@ from millwright.session import stored
 from millwright.sources.tables import read_table
 
 DEPTH = 5
-SHARE = 5e-5
 # Words with at least this share of all tokens, of which there are a million at most, are looked up in memory.
 FREQUENT = 1e-6
 
@@ -70,9 +70,14 @@ def _positions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, coded, context
 
 
-def _tagged(context: np.ndarray, depth: int) -> np.ndarray:
-    """The last ``depth`` bytes of a context, with the depth in the top byte."""
-    return (context & ((1 << (8 * depth)) - 1)) | (depth << 56)
+def _place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``hash, word, n`` to ``hash, n, context, byte``, a row for each byte."""
+    for batch in batches:
+        word, coded, context = _positions(batch.column(1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(word)), batch.column(2).take(pa.array(word)), pa.array(context), pa.array(coded.astype(np.int32))],
+            ["hash", "n", "context", "byte"],
+        )
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,113 +105,73 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield summed()
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Stirling's series, after a shift by 8 that makes it exact to ten digits."""
-    shifted, steps = x + 8, x.copy()
+    shifted, steps = x + 8, x
     for i in range(1, 8):
-        steps *= x + i
-    return (shifted - 0.5) * np.log(shifted) - shifted + 0.9189385332046727 + 1 / (12 * shifted) - 1 / (360 * shifted**3) - np.log(steps)
+        steps = steps * (x + i)
+    return (shifted - 0.5) * F.log(shifted) - shifted + 0.9189385332046727 + 1 / (12 * shifted) - 1 / (360 * shifted * shifted * shifted) - F.log(steps)
 
 
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of bytes to counts of 0 and 1 at each of the 255 binary choices, the first bit's first."""
-    zeros, ones = [], []
-    for bit in range(8):
-        halves = counts.reshape(len(counts), 1 << bit, 2, -1).sum(3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, 1), np.concatenate(ones, 1)
+def _choices(pairs: DataFrame) -> DataFrame:
+    """The eight binary choices that code each byte: ``choice`` (the bits before it, after a leading 1) and ``bit``."""
+    steps = [
+        F.struct((F.shiftright("byte", 8 - i) + (1 << i)).alias("choice"), F.shiftright("byte", 7 - i).bitwiseAND(1).alias("bit"))
+        for i in range(8)
+    ]
+    return pairs.select("context", "byte", "n", F.inline(F.array(*steps)))
 
 
-def _block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The log probability that the Krichevsky-Trofimov estimator gives to all of a node's choices."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+def _last(depth: int) -> Column:
+    """The last ``depth`` bytes of a context."""
+    return F.col("context").bitwiseAND(F.lit((1 << (8 * depth)) - 1))
 
 
-def weigh_contexts(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
-    """Log10 probabilities of all 256 bytes after each context, a matrix for each depth.
+def weigh_contexts(pairs: DataFrame) -> DataFrame:
+    """The log10 probability ``score`` of each ``byte`` after its ``context``.
 
-    ``keys[d]`` are the sorted contexts kept at depth ``d`` and ``counts[d]`` their byte counts.  Each
-    row is the mixture over all depths from none to ``d``, to be used where no deeper context is kept.
+    ``pairs`` has each context of ``DEPTH`` bytes and byte once, with its uses ``n`` in the training
+    text.  Pairs with none only ask for their probability.  A choice that was never made after a context
+    is as likely there as after the longest shorter context where it was.
     """
-    parents = [None] + [np.searchsorted(keys[d - 1], _tagged(keys[d], d - 1)) for d in range(1, len(keys))]
-    share, rests = [None] * len(keys), [None] * len(keys)
-    below = None
-    for d in range(len(keys) - 1, -1, -1):
-        zeros, ones = _choices(counts[d])
-        own = _block(zeros, ones)
-        if d == len(keys) - 1:
-            share[d], rests[d], total = np.ones_like(own), counts[d], own
+    half = math.log(2)
+    bits = _choices(pairs)
+    level = bits.groupBy("context", "choice").agg(F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))
+    levels = []
+    for depth in range(DEPTH, -1, -1):
+        if levels:
+            sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("deeper")]
+            level = levels[0].groupBy(_last(depth).alias("context"), "choice").agg(*sums)
+        # The log probability that the Krichevsky-Trofimov estimator gives to all that was chosen here.
+        own = _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi)
+        level = level.withColumn("own", own)
+        mixed = F.greatest("own", "deeper") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("deeper")))) - half if levels else F.col("own")
+        level = level.withColumn("total", mixed)
+        share = F.exp(F.col("own") - half - F.col("total")) if levels else F.lit(1.0)
+        levels.insert(0, stored(level.select("context", "choice", "zeros", "ones", "total", share.alias("share")), "contexts"))
+
+    uses = F.col("zeros") + F.col("ones")
+    one = (F.col("ones") + 0.5) / (uses + 1)
+    chances = None
+    for depth, level in enumerate(levels):
+        if chances is None:
+            level = level.select("*", F.lit(0.0).alias("before"), F.lit(1.0).alias("room"), F.lit(0.5).alias("above"))
         else:
-            rest, deeper = counts[d].copy(), np.zeros_like(own)
-            np.subtract.at(rest, parents[d + 1], counts[d + 1])
-            np.add.at(deeper, parents[d + 1], below)
-            deeper += _block(*_choices(rest))
-            total = np.logaddexp(own, deeper) - np.log(2)
-            share[d], rests[d] = np.exp(own - np.log(2) - total), rest
-        below = total
-    out, known, left = [], None, None
-    for d in range(len(keys)):
-        zeros, ones = _choices(counts[d])
-        one = (ones + 0.5) / (zeros + ones + 1)
-        before, room = (known[parents[d]], left[parents[d]]) if d else (np.zeros_like(one), np.ones_like(one))
-        known, left = before + room * share[d] * one, room * (1 - share[d])
-        # Other contexts at the next depth: their own estimate, or this one's where the corpus has none.
-        zeros, ones = _choices(rests[d])
-        p = known + left * np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), one)
-        bits = np.zeros((len(p), 1))
-        for bit in range(8):
-            q = p[:, (1 << bit) - 1 : (2 << bit) - 1]
-            bits = (bits[:, :, None] + np.log10(np.stack([1 - q, q], 2))).reshape(len(p), -1)
-        out.append(bits.astype(np.float32))
-    return out
-
-
-class ByteModel:
-    """Mixed byte probabilities for every kept context."""
-
-    def __init__(self, contexts: np.ndarray, counts: np.ndarray):
-        order = np.argsort(contexts)
-        depth = contexts[order] >> 56
-        self.keys = [contexts[order][depth == d] for d in range(DEPTH + 1)]
-        while len(self.keys) > 1 and not len(self.keys[-1]):
-            self.keys.pop()
-        self.logs = weigh_contexts(self.keys, [counts[order][depth == d] for d in range(len(self.keys))]) if len(contexts) else []
-
-    def score(self, coded: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The log10 probability of each byte after its context, at the deepest context kept."""
-        if not self.logs:
-            return np.full(len(coded), -8 * np.log10(2))
-        out, row = self.logs[0][0, coded].astype(float), np.arange(len(coded))
-        for d in range(1, len(self.keys)):
-            wanted = _tagged(context[row], d)
-            at = np.minimum(np.searchsorted(self.keys[d], wanted), len(self.keys[d]) - 1)
-            hit = self.keys[d][at] == wanted
-            row, at = row[hit], at[hit]
-            out[row] = self.logs[d][at, coded[row]]
-        return out
-
-
-def train_model(words: DataFrame, ends: int) -> ByteModel:
-    """Fit the byte model to ``word, n`` and the number of texts, ``ends``."""
-    pairs = words.where("n > 0").select("word", "n").mapInArrow(_count_contexts, "context bigint, byte int, n bigint")
-    pairs = stored(pairs.groupBy("context", "byte").agg(F.sum("n").alias("n")), "contexts")
-    least = ((pairs.agg(F.sum("n")).first()[0] or 0) + ends) * SHARE
-    kept = [(0, [(END_BYTE, ends)])] if ends else []
-    for depth in range(DEPTH + 1):
-        context = F.col("context").bitwiseAND(F.lit((1 << (8 * depth)) - 1)).bitwiseOR(F.lit(depth << 56))
-        sums = pairs.groupBy(context.alias("context"), "byte").agg(F.sum("n").alias("n"))
-        full = sums.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("bytes"))
-        kept += [(r["context"], r["bytes"]) for r in full.where((F.col("total") >= least) | (F.lit(depth) == 0)).collect()]
-    # A text's end follows the same contexts as a word's first byte: none, and zeros at each depth.
-    names = {c: i for i, c in enumerate(sorted({c for c, _ in kept} | ({d << 56 for d in range(DEPTH + 1)} if ends else set())))}
-    counts = np.zeros((len(names), 256))
-    for c, seen in kept:
-        for byte, n in seen:
-            counts[names[c], byte] += n
-    for d in range(1, DEPTH + 1) if ends else ():
-        counts[names[d << 56], END_BYTE] += ends
-    return ByteModel(np.array(list(names), np.int64), counts)
+            parents = chances.select(F.col("context").alias("parent"), "choice", F.col("known").alias("before"), F.col("left").alias("room"), F.col("one").alias("above"))
+            level = level.withColumn("parent", _last(depth - 1)).join(parents, ["parent", "choice"])
+        known, left = F.col("before") + F.col("room") * F.col("share") * one, F.col("room") * (1 - F.col("share"))
+        chances = level.select("context", "choice", known.alias("known"), left.alias("left"), F.when(uses > 0, known + left * one).otherwise(F.col("above")).alias("one"))
+    coded = bits.join(chances.select("context", "choice", "one"), ["context", "choice"])
+    return coded.groupBy("context", "byte").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("score"))
+
+
+def rate_bytes(words: DataFrame, ends: int) -> DataFrame:
+    """Score every byte of ``word, n`` and of a text's end, of which the training texts have ``ends``."""
+    pairs = words.select("word", "n").mapInArrow(_count_contexts, "context bigint, byte int, n bigint")
+    # A text's end follows the same context as a word's first byte.
+    end = words.sparkSession.range(1).select(F.lit(0).cast("long").alias("context"), F.lit(END_BYTE).alias("byte"), F.lit(ends).cast("long").alias("n"))
+    pairs = pairs.union(end).groupBy("context", "byte").agg(F.sum("n").alias("n"))
+    return stored(weigh_contexts(stored(pairs, "pairs")), "bytes")
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,20 +193,14 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     seen = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
     total, distinct = (seen[0] or 0) + ends, (seen[1] or 0) + (ends > 0)
 
-    model = spark.sparkContext.broadcast(train_model(words, ends))
-    base = lambda n: np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, coded, context = _positions(batch.column(1))
-            score = np.bincount(word, model.value.score(coded, context), batch.num_rows)
-            n = batch.column(2).to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(base(n)), pa.array(score), batch.column(2)], ["hash", "known", "base", "score", "n"])
-
-    rated = stored(words.mapInArrow(rate, "hash bigint, known bigint, base double, score double, n bigint"), "scores")
+    coded = rate_bytes(words, ends)
+    base = lambda n: F.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+    placed = words.mapInArrow(_place_words, "hash bigint, n bigint, context bigint, byte int")
+    rated = placed.join(coded, ["context", "byte"]).groupBy("hash", "n").agg(F.sum("score").alias("score"))
+    rated = stored(rated.select("hash", (F.col("n") > 0).cast("long").alias("known"), base(F.col("n")).alias("base"), "score", "n"), "scores")
     often = rated.where(F.col("n") >= max(1, total * FREQUENT)).select("hash", "base", "score").toPandas().sort_values("hash")
     table = spark.sparkContext.broadcast(tuple(often[c].to_numpy() for c in often))
-    end = (int(ends > 0), float(base(ends)), float(model.value.score(np.array([END_BYTE]), np.array([0]))[0]))
+    end = (int(ends > 0), *coded.where((F.col("context") == 0) & (F.col("byte") == END_BYTE)).select(base(F.lit(ends)), "score").first())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum up the frequent words of each text and list the others."""
