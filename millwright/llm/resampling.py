@@ -21,12 +21,13 @@ from millwright.llm.words import mix, word_runs
 from millwright.session import stored
 from millwright.sources.tables import read_table
 
-BUCKET_BITS = 18
+# Fewer buckets mix rare words with common pairs, which hides how telling they are.
+BUCKET_BITS = 21
 LABELLED = 50_000
 # Added to the uses of a bucket in both models, so that neither is ever 0.
 PRIOR = 1.0
-# Buckets whose uses differ by fewer standard deviations are taken as equally likely in both models.
-DEVIATIONS = 5.0
+# A bucket's ratio is drawn smoothly towards 1 as its uses differ by fewer standard deviations than this.
+DEVIATIONS = 2.0
 
 
 def _features(words) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +79,9 @@ def resample(
     counts = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
     expected = counts["n"].to_numpy() * (counts["n_target"].sum() / max(1, counts["n"].sum()))
     ratios = np.zeros(1 << BUCKET_BITS, np.float32)
-    telling = np.abs(counts["n_target"] - expected) > DEVIATIONS * np.sqrt(expected + PRIOR)
-    ratios[counts["bucket"]] = np.where(telling, np.log((counts["n_target"] + PRIOR) / (expected + PRIOR)), 0)
+    deviations = (counts["n_target"] - expected) / np.sqrt(expected + PRIOR)
+    trust = 1 - np.exp(-((deviations / DEVIATIONS) ** 4))
+    ratios[counts["bucket"]] = trust * np.log((counts["n_target"] + PRIOR) / (expected + PRIOR))
     table = spark.sparkContext.broadcast(ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
