@@ -36,9 +36,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_CHARS)
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|[0-9TZ/_=+-]+"  # numbers, dates and times
-    r"|[^0-9]+)"  # words and names without digits
+    r"|[0-9TZ/_=+-]+)"  # numbers, dates and times
 )
+# A run that looks ordinary is split at these in turn, since a name or path can stand before a secret.
+SEPARATORS = ("=", "/", "_-", "+")
 
 SPANS = "array<struct<start: bigint, end: bigint, kind: string>>"
 
@@ -52,6 +53,20 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=PIECES, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def _random_parts(text: str, start: int, end: int, encoding: tiktoken.Encoding, level: int = 0) -> Iterator[tuple[int, int]]:
+    """The largest parts of a run that look random: the run itself, or else parts between separators."""
+    run = text[start:end]
+    if len(run) < LEAST_CHARS or KNOWN.fullmatch(run):
+        return
+    # Names of constants are words in capitals, which the vocabulary knows in lower case.
+    words = run.lower() if run.isupper() and not any(c.isdigit() for c in run) else run
+    if len(run) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(words)):
+        yield start, end
+    elif level < len(SEPARATORS):
+        for part in re.finditer(f"[^{re.escape(SEPARATORS[level])}]+", run):
+            yield from _random_parts(text, start + part.start(), start + part.end(), encoding, level + 1)
+
+
 def scan_text(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret, in code points, by start and then by kind."""
     found = []
@@ -67,10 +82,8 @@ def scan_text(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, st
     if longest >= LEAST_CHARS:
         known = list(found)
         for m in CANDIDATE.finditer(text):
-            if KNOWN.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, b, _ in known):
-                continue
-            if len(m[0]) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
-                found.append((*m.span(), "random"))
+            parts = _random_parts(text, *m.span(), encoding)
+            found += [(a, b, "random") for a, b in parts if not any(x < b and a < y for x, y, _ in known)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
