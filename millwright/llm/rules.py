@@ -37,7 +37,6 @@ class Rule(NamedTuple):
 # Rules that always apply, then those of the usual verdict.
 BASE_RULES = (Rule("n_words", least=50), Rule("repeat_word_ratio", most=0.5))
 RULES = (
-    Rule("n_words", most=1_000_000),
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbol_ratio", most=0.1),
     Rule("stop_word_ratio", least=0.05),
