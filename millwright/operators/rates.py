@@ -209,13 +209,18 @@ def lab_matrix_rates(machines: DataFrame, context: DataFrame) -> DataFrame:
     return _paced_recipes(_matrix_labs(machines, context), _matrix_pace(F.col))
 
 
-def explode_recipe(machines: DataFrame) -> DataFrame:
-    """Recipe arrays of live assemblers with a recipe and of live labs in
-    matrix mode, one row per position: side ``require`` or ``product``."""
+def recipes_in_use(machines: DataFrame) -> DataFrame:
+    """The recipe arrays of live assemblers with a recipe and of live labs in
+    matrix mode, one row per machine."""
     cols = ["requires", "require_counts", "products", "product_counts"]
     assemblers = live_of_kind(machines, "assembler").filter(F.col("recipe_id") != 0).select(*ROW_KEY, F.lit("assembler").alias("kind"), *cols)
     labs = live_of_kind(machines, "lab").filter(F.col("matrix_mode")).select(*ROW_KEY, F.lit("lab").alias("kind"), *cols)
-    rows = _recipe_rows(assemblers.unionByName(labs), "require", "product")
+    return assemblers.unionByName(labs)
+
+
+def explode_recipe(machines: DataFrame) -> DataFrame:
+    """The recipes in use, one row per position: side ``require`` or ``product``."""
+    rows = _recipe_rows(recipes_in_use(machines), "require", "product")
     return rows.select(
         *SNAP,
         "kind",

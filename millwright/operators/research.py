@@ -106,6 +106,23 @@ def tech_prerequisite_closure(techs: DataFrame) -> DataFrame:
     return paths.select("tech_id", "prerequisite_id", F.col("shortest").cast("int").alias("distance"))
 
 
+def chain_depths(techs: DataFrame) -> DataFrame:
+    """``tech_id, depth``: each tech's longest chain of prerequisites among the given techs.
+
+    For a few techs (``tech_id, pre_techs``): they are gathered in one array, over which the depths are
+    raised once for each tech, so that the result is a single plan.  A loop raises an error.
+    """
+    # After one pass per tech, no chain without a loop can grow any more.
+    raised = """map_from_entries(transform(techs, t -> struct(t.tech_id, coalesce(array_max(transform(
+        filter(t.pre_techs, p -> p <> t.tech_id and map_contains_key(depths, p)), p -> depths[p] + 1)), 0))))"""
+    start = "map_from_entries(transform(techs, t -> struct(t.tech_id, 0)))"
+    depths = F.expr(f"aggregate(sequence(1, size(techs)), {start}, (depths, pass) -> {raised})")
+    gathered = techs.agg(F.collect_list(F.struct("tech_id", "pre_techs")).alias("techs")).filter(F.size("techs") > 0)
+    rows = gathered.select(F.size("techs").alias("n"), F.explode(depths).alias("tech_id", "depth"))
+    checked = F.when(F.col("depth") < F.col("n"), F.col("depth")).otherwise(F.raise_error(F.lit("tech prerequisites form a cycle")).cast("int"))
+    return rows.select("tech_id", checked.alias("depth"))
+
+
 def rank_tech_tiers(techs: DataFrame, pattern: str = PROLIFERATOR_PATTERN) -> DataFrame:
     """Rank the matched bonus techs into tiers 3, 2 and 1.
 
@@ -113,16 +130,12 @@ def rank_tech_tiers(techs: DataFrame, pattern: str = PROLIFERATOR_PATTERN) -> Da
     within the matched techs.  Sorting by depth descending, then id, puts a
     tech ahead of its prerequisites; the first three get tiers 3, 2, 1.
     """
-    matched = match_techs(techs, pattern)
-    paths = prerequisite_paths(prerequisite_edges(techs, within=matched))
-    depth = paths.groupBy("tech_id").agg(F.max("longest").alias("depth"))
-    ranked = matched.join(depth, "tech_id", "left").select(
-        "tech_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth")
-    )
+    matched = techs.filter(F.col("name").contains(pattern)).select("tech_id", "pre_techs")
     # A ranking of the matched techs only: a handful of catalogue rows.
     rank = F.row_number().over(Window.orderBy(F.desc("depth"), F.asc("tech_id")))
     return (
-        ranked.withColumn("rank", rank)
+        chain_depths(matched)
+        .withColumn("rank", rank)
         .filter(F.col("rank") <= 3)
         .select((F.lit(4) - F.col("rank")).cast("int").alias("tier"), "tech_id", "depth")
     )

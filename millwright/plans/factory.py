@@ -13,12 +13,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import analytics as A
+from millwright.operators import bottlenecks as B
 from millwright.operators import machines as M
 from millwright.operators import rates as R
 from millwright.operators import research as RS
 from millwright.operators import totals as TT
+from millwright.operators.build_log import build_log as _build_log
 from millwright.operators.cadence import cadence_frames as _cadence_frames
 from millwright.operators.cadence import snapshot_cadence as _snapshot_cadence
+from millwright.operators.ore import ore_depletion as _ore_depletion
 from millwright.session import shared_checkpoint_root, stored
 from millwright.sources.tables import FRAME_TABLES, FactoryTables
 
@@ -336,10 +339,32 @@ def utilisation(spark, data_dir):
     return A.utilisation(_model(spark, data_dir).snapshot)
 
 
+def _latest_model(spark: SparkSession, data_dir: str) -> FactoryModel:
+    """The operators, restricted to each game's latest frame."""
+    latest = stored(A.latest_frames(FactoryTables(spark, data_dir).games), "latest")
+    return FactoryModel(spark, data_dir, frames=latest)
+
+
 def top_deficits(spark, data_dir):
     """Each game's ten items with the largest shortfall at its latest frame."""
-    latest = stored(A.latest_frames(FactoryTables(spark, data_dir).games), "latest")
-    return A.top_deficits(FactoryModel(spark, data_dir, frames=latest).snapshot)
+    return A.top_deficits(_latest_model(spark, data_dir).snapshot)
+
+
+def bottleneck_trace(spark, data_dir):
+    """Items in shortage at each game's latest frame with the short items that may cause it."""
+    m = _latest_model(spark, data_dir)
+    return B.bottleneck_trace(stored(TT.capacity_totals(m.contributions), "totals"), m.tables.machines)
+
+
+def ore_depletion(spark, data_dir):
+    """How long the ore that each planet's miners reach lasts at the present rate."""
+    return _ore_depletion(*_model(spark, data_dir).miner_args())
+
+
+def build_log(spark, data_dir):
+    """Machines built and removed between successive frames, without frames that a reload undid."""
+    t = _model(spark, data_dir).tables
+    return _build_log(t.games, t.machines)
 
 
 def research_cube_demand(spark, data_dir):

@@ -63,3 +63,19 @@ def test_depth_and_closure(spark):
     assert depth == {1: (0, 0), 2: (1, 1), 3: (2, 2), 4: (3, 3), 7: (0, 0)}
     closure = {(r["tech_id"], r["prerequisite_id"]): r["distance"] for r in RS.tech_prerequisite_closure(df).collect()}
     assert closure == {(2, 1): 1, (3, 1): 1, (3, 2): 1, (4, 2): 1, (4, 3): 1, (4, 1): 2}
+
+
+def test_tiers_need_few_jobs_and_reject_loops(spark):
+    """Links against the order of the ids; a tech outside the pattern doesn't lengthen a chain."""
+    rows = [(7, f"{PATTERN} a", [7, 3]), (3, f"{PATTERN} b", [5, 99, 1]), (5, f"{PATTERN} c", [8]), (8, "Other", [2]), (2, f"{PATTERN} d", [])]
+    catalogue, tracker = techs(spark, rows).cache(), spark.sparkContext.statusTracker()
+    catalogue.count()
+    spark.sparkContext.setJobGroup("tiers", "rank the tiers")
+    tiers = [tuple(r) for r in RS.rank_tech_tiers(catalogue).orderBy("tier").collect()]
+    jobs = tracker.getJobIdsForGroup("tiers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tiers == [(1, 2, 0), (2, 3, 1), (3, 7, 2)] and len(jobs) <= 3
+    loop = techs(spark, [(1, f"{PATTERN} a", [2]), (2, f"{PATTERN} b", [1]), (3, f"{PATTERN} c", [])])
+    with pytest.raises(Exception, match="form a cycle"):
+        RS.rank_tech_tiers(loop).collect()
+    assert RS.rank_tech_tiers(techs(spark, [(1, "Other", [])])).collect() == []
