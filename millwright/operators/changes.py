@@ -28,9 +28,13 @@ def parse_value(value: Column, schema: T.StructType = ENVELOPE_SCHEMA) -> Column
 
 
 def parse_records(records: DataFrame, schema: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
-    """Broker records with the parsed envelope beside their position."""
+    """Broker records with the parsed envelope beside their position.
+
+    Filters on the envelope don't move below the ``explode``, where each would parse the message again.
+    """
     keep = [c for c in ("topic", "partition", "offset", "timestamp") if c in records.columns]
-    return records.select(*keep, parse_value(F.col("value"), schema).alias("envelope"), F.col("value").isNull().alias("tombstone"))
+    once = F.explode(F.array(parse_value(F.col("value"), schema)))
+    return records.select(*keep, once.alias("envelope"), F.col("value").isNull().alias("tombstone"))
 
 
 def parse_envelope(records: DataFrame, schema: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
@@ -54,9 +58,10 @@ def after_rows(parsed: DataFrame, on_missing: str = "drop", keep: tuple[str, ...
     """Flatten parsed envelopes to their post-change row, whatever the
     operation.  ``on_missing='drop'`` drops records without an after image
     or key (deletes, tombstones, invalid JSON); ``'keep'`` keeps them as
-    all-null rows."""
+    all-null rows.  Columns that the envelope's schema lacks are null."""
     after = F.col("envelope.payload.after")
-    flat = parsed.select(*keep, *[after[c].alias(c) for c in METRIC_COLUMNS])
+    known = parsed.select(after.alias("after")).schema["after"].dataType.names
+    flat = parsed.select(*keep, *[(after[f.name] if f.name in known else F.lit(None).cast(f.dataType)).alias(f.name) for f in METRIC_SCHEMA])
     if on_missing == "drop":
         return flat.filter(F.col(RECORD_KEY).isNotNull())
     if on_missing == "keep":

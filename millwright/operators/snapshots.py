@@ -40,9 +40,12 @@ def current_versions(docs: DataFrame) -> DataFrame:
 
 def elements(versions: DataFrame, keep: tuple[str, ...] = ("version_id",)) -> DataFrame:
     """One row per element of each servable version, with its 0-based
-    position and the 12 metric fields.  '[]' and invalid bodies give none."""
+    position and the 12 metric fields.  '[]' and invalid bodies give none.
+
+    They are dropped after the ``posexplode_outer``: for a plain ``posexplode``, Spark would
+    parse every body once more to filter them out before."""
     parsed = versions.select(*keep, parse_body(F.col("body")).alias("__elements"))
-    return parsed.select(*keep, F.posexplode("__elements").alias("position", "__e")).select(
+    return parsed.select(*keep, F.posexplode_outer("__elements").alias("position", "__e")).filter("position is not null").select(
         *keep, F.col("position").cast("int").alias("position"), *[F.col("__e")[c].alias(c) for c in SNAPSHOT_COLUMNS]
     )
 

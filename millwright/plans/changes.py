@@ -9,18 +9,22 @@ checkpoint location and return the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import changes as C
+from millwright.operators import states as ST
 from millwright.schemas import METRIC_COLUMNS, PARTITION_COLUMN
 from millwright.session import scratch_dir, unique_name
 from millwright.sources import current_state as CS
 from millwright.sources.changes import change_source as _change_source
 from millwright.sources.changes import infer_seed_schema as _infer_seed_schema
-from millwright.sources.changes import leaf_fields, seed_message
+from millwright.sources.changes import leaf_fields, offsets_from, seed_message
 from millwright.sources.tables import read_table, table_path
-from millwright.streaming.cdc import CdcConfig, run_to_completion
+from millwright.streaming.cdc import CdcConfig, after_image_stream, run_to_completion, start_cdc_job
+from millwright.streaming.derived import Derive, keep_derived, read_derived
 
 CATALOG_DATABASE = "factory_metrics"
 DAY_MS = 86_400_000
@@ -149,19 +153,23 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return CS.read_partitioned(spark, path)
 
 
-def run_current_state(spark: SparkSession, data_dir: str, order: str = "event_time") -> str:
-    """Run the change-stream job over every record landed so far and return
-    the catalog name of the table it maintains."""
+def _config(spark: SparkSession, data_dir: str, **options) -> CdcConfig:
+    """The change-stream job over the landed records, into a new table of its own."""
     root = scratch_dir(spark, "cdc")
-    config = CdcConfig(
+    return CdcConfig(
         checkpoint=f"{root}/checkpoint",
         table_path=f"{root}/table",
         database=CATALOG_DATABASE,
         table=unique_name("current_state"),
         landing_path=_landing(data_dir),
-        starting_offsets="earliest",
-        order=order,
+        **{"starting_offsets": "earliest"} | options,
     )
+
+
+def run_current_state(spark: SparkSession, data_dir: str, **options) -> str:
+    """Run the change-stream job over every record landed so far and return
+    the catalog name of the table it maintains."""
+    config = _config(spark, data_dir, **options)
     run_to_completion(spark, config)
     return f"{config.database}.{config.table}"
 
@@ -172,8 +180,45 @@ def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogued current-state table after the upserting stream has consumed every record."""
-    return CS.read_current_state(spark, run_current_state(spark, data_dir))
+    """The catalogued current-state table after the upserting stream, with the default trigger, has consumed every record."""
+    config = _config(spark, data_dir)
+    query = start_cdc_job(spark, config)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return CS.read_current_state(spark, f"{config.database}.{config.table}")
+
+
+# The replay's default start.
+REPLAY_START = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+
+
+def cdc_replay(spark: SparkSession, data_dir: str, start: dt.datetime = REPLAY_START) -> DataFrame:
+    """The current state rebuilt from the records at and behind each partition's first offset since ``start``,
+    read with the schema of a sample message.  It repairs a table that missed part of the stream."""
+    records = _records(spark, data_dir)
+    sample = seed_message(records)
+    table = run_current_state(spark, data_dir, starting_offsets=offsets_from(records, start), sample_message=sample)
+    return CS.read_current_state(spark, table)
+
+
+def _derived(spark: SparkSession, data_dir: str, derive: Derive, name: str) -> DataFrame:
+    """The table that ``derive`` gives after the whole change stream has been consumed."""
+    path = scratch_dir(spark, name.replace(" ", "-"))
+    rows = after_image_stream(_change_source(spark, landing_path=_landing(data_dir), starting_offsets="earliest"))
+    keep_derived(rows, derive, path, name, {"availableNow": True}).awaitTermination()
+    return read_derived(spark, path)
+
+
+def state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of each record key with the period in which it held."""
+    return _derived(spark, data_dir, ST.state_periods, "state periods")
+
+
+def stream_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each record key's consumption capacity exceeded its production capacity, and by how much."""
+    return _derived(spark, data_dir, ST.shortages, "shortages")
 
 
 def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from millwright.operators import changes as C
 from millwright.operators import snapshots as S
 from millwright.operators.cadence import snapshot_cadence as _cadence
 from millwright.operators.contract import check_contract as _check_contract
+from millwright.operators.delivery import audit_delivery
 from millwright.plans.factory import FactoryModel
 from millwright.schemas import ENVELOPE_SCHEMA, METRIC_COLUMNS
 from millwright.session import scratch_dir, stored, unique_name
@@ -98,6 +99,11 @@ def history_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_per_key(history_load(spark, data_dir).select(*METRIC_COLUMNS))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded history rows that the change stream lacks or holds with other values."""
+    return audit_delivery(history_load(spark, data_dir), C.after_image(read_table(spark, data_dir, "change_records")))
+
+
 HISTORY_ORDER = ["event_time", "game_time_elapsed", "version_id", "position"]
 
 
