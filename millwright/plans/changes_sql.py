@@ -100,6 +100,32 @@ CHANGE_SELECTS = {
         QUALIFY row_number() OVER (
           PARTITION BY "Product_Planet_elapsed"
           ORDER BY floor(epoch_ms("timestamp") / 86400000) DESC, {ORDER_DESC}) = 1""",
+    "cdc_replay": f""",
+        starts AS (
+          SELECT topic, "partition", min("offset") AS start FROM change_records
+          WHERE "timestamp" >= TIMESTAMPTZ '2026-03-15 00:00:00+00' GROUP BY ALL
+        )
+        SELECT {METRIC_LIST} FROM after_rows JOIN starts USING ("partition") WHERE "offset" >= start
+        QUALIFY row_number() OVER (PARTITION BY "Product_Planet_elapsed" ORDER BY {ORDER_DESC}) = 1""",
+    "state_periods": f""",
+        states AS (
+          SELECT {METRIC_LIST} FROM after_rows WHERE event_time IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY "Product_Planet_elapsed", event_time ORDER BY {ORDER_DESC}) = 1
+        )
+        SELECT *, lead(event_time) OVER (PARTITION BY "Product_Planet_elapsed" ORDER BY event_time) AS valid_to FROM states""",
+    "stream_shortages": f""",
+        readings AS (
+          SELECT "Product_Planet_elapsed", event_time, consumption_theoretical - production_theoretical AS gap FROM after_rows
+          WHERE event_time IS NOT NULL AND production_theoretical IS NOT NULL AND consumption_theoretical IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY "Product_Planet_elapsed", event_time ORDER BY {ORDER_DESC}) = 1
+        ),
+        numbered AS (
+          SELECT *, lead(event_time) OVER w AS next_time, sum(CASE WHEN gap > 0 THEN 0 ELSE 1 END) OVER w AS run
+          FROM readings WINDOW w AS (PARTITION BY "Product_Planet_elapsed" ORDER BY event_time)
+        )
+        SELECT "Product_Planet_elapsed", min(event_time) AS started, NULLIF(arg_max(coalesce(next_time, -1), event_time), -1) AS ended,
+          count(*) AS readings, max(gap) AS worst
+        FROM numbered WHERE gap > 0 GROUP BY "Product_Planet_elapsed", run""",
     "change_record_quarantine": """
         SELECT "partition", "offset", "timestamp",
           CASE WHEN tombstone THEN 'tombstone' WHEN payload IS NULL THEN 'unparseable' WHEN op = 'd' THEN 'delete'

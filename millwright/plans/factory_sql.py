@@ -384,6 +384,65 @@ FACTORY_SELECTS = {
         FROM live l LEFT JOIN (SELECT DISTINCT game_id, tick, planet_id, kind, slot FROM contributions) c
           ON c.game_id = l.game_id AND c.tick = l.tick AND c.planet_id = l.planet_id AND c.kind = l.kind AND c.slot = l.slot
         GROUP BY l.game_id, l.tick, l.planet_id, l.kind""",
+    "bottleneck_trace": """,
+        newest AS (
+          SELECT game_id, tick FROM frames QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY captured_at DESC, tick DESC) = 1
+        ),
+        short AS (
+          SELECT game_id, item_id, CAST(sum(consumption_theoretical - production_theoretical) AS BIGINT) AS deficit
+          FROM totals JOIN newest USING (game_id, tick) GROUP BY game_id, item_id
+          HAVING sum(consumption_theoretical - production_theoretical) > 0
+        ),
+        recipes AS (
+          SELECT DISTINCT game_id, products, requires FROM (
+            SELECT game_id, tick, assembler.products AS products, assembler.requires AS requires FROM live WHERE kind = 'assembler' AND assembler.recipe_id <> 0
+            UNION ALL SELECT game_id, tick, lab.products, lab.requires FROM live WHERE kind = 'lab' AND lab.matrix_mode
+          ) JOIN newest USING (game_id, tick)
+        ),
+        needs AS (
+          SELECT DISTINCT game_id, item_id, need_id FROM (SELECT game_id, item_id, unnest(requires) AS need_id FROM (
+            SELECT game_id, requires, unnest(products) AS item_id FROM recipes)) WHERE item_id IS NOT NULL AND need_id IS NOT NULL
+        ),
+        walks(game_id, item_id, cause_id, distance) AS (
+          SELECT game_id, item_id, need_id, 1 FROM needs SEMI JOIN short USING (game_id, item_id)
+          UNION SELECT w.game_id, w.item_id, n.need_id, w.distance + 1
+          FROM walks w JOIN needs n ON n.game_id = w.game_id AND n.item_id = w.cause_id WHERE w.distance < 40
+        )
+        SELECT w.game_id, w.item_id, w.cause_id, CAST(min(w.distance) AS INTEGER) AS distance, any_value(s.deficit) AS deficit, any_value(c.deficit) AS cause_deficit
+        FROM walks w JOIN short s ON s.game_id = w.game_id AND s.item_id = w.item_id
+        JOIN short c ON c.game_id = w.game_id AND c.item_id = w.cause_id
+        WHERE w.item_id <> w.cause_id GROUP BY ALL""",
+    "build_log": """,
+        kept AS (
+          SELECT DISTINCT game_id, tick FROM frames f WHERE NOT EXISTS (
+            SELECT 1 FROM frames g WHERE g.game_id = f.game_id AND g.captured_at > f.captured_at AND g.tick < f.tick)
+        ),
+        linked AS (SELECT game_id, tick, lag(tick) OVER (PARTITION BY game_id ORDER BY tick) AS previous_tick FROM kept),
+        slots AS (SELECT DISTINCT game_id, tick, planet_id, kind, slot FROM live),
+        now_and_before AS (
+          SELECT game_id, l.tick, previous_tick, planet_id, kind, slot, s.tick = l.tick AS is_now
+          FROM linked l JOIN slots s USING (game_id) WHERE previous_tick IS NOT NULL AND (s.tick = l.tick OR s.tick = previous_tick)
+        )
+        SELECT game_id, tick, planet_id, kind, previous_tick, count(*) FILTER (WHERE is_now) AS built, count(*) FILTER (WHERE NOT is_now) AS removed
+        FROM (SELECT game_id, tick, previous_tick, planet_id, kind, slot, bool_or(is_now) AS is_now
+              FROM now_and_before GROUP BY ALL HAVING count(*) = 1)
+        GROUP BY ALL""",
+    "ore_depletion": """,
+        listed AS (
+          SELECT DISTINCT game_id, tick, planet_id, unnest(miner.veins) AS vein_id FROM live WHERE kind = 'miner' AND miner."type" = 'Vein'
+        ),
+        ore AS (
+          SELECT game_id, tick, planet_id, product_id AS item_id, CAST(sum(amount) AS BIGINT) AS remaining,
+            CAST(coalesce(sum(amount) FILTER (WHERE l.vein_id IS NOT NULL), 0) AS BIGINT) AS tapped
+          FROM veins LEFT JOIN listed l USING (game_id, tick, planet_id, vein_id) WHERE product_id <> 0 GROUP BY ALL
+        ),
+        mined AS (
+          SELECT b.game_id, b.tick, b.planet_id, b.item_id, sum(b.rate) AS rate FROM belt b
+          JOIN miners m ON m.game_id = b.game_id AND m.tick = b.tick AND m.planet_id = b.planet_id AND m.slot = b.slot
+          WHERE m.mtype = 'Vein' GROUP BY ALL
+        )
+        SELECT game_id, tick, planet_id, item_id, remaining, tapped, coalesce(rate, 0) AS rate, tapped / NULLIF(rate, 0) AS minutes_left
+        FROM ore LEFT JOIN mined USING (game_id, tick, planet_id, item_id)""",
 }
 
 # The snapshot cadence as a recursive walk over each game's frames in
