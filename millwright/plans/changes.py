@@ -118,8 +118,8 @@ def apply_batches(spark: SparkSession, rows: DataFrame, batch_column: str, path:
     ``batch_column``, which prunes to its partition when ``rows`` is a table
     partitioned by it (see :func:`stage_day_batches`)."""
     batches = [r[0] for r in rows.select(batch_column).distinct().orderBy(batch_column).collect()]
-    for value in batches:
-        CS.upsert_table(spark, rows.filter(F.col(batch_column) == value).drop(batch_column), path, order=order)
+    for number, value in enumerate(batches):
+        CS.upsert_table(spark, rows.filter(F.col(batch_column) == value).drop(batch_column), path, order, number, resumed=False)
     return batches
 
 

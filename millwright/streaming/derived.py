@@ -11,43 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.schemas import METRIC_COLUMNS, METRIC_SCHEMA, RECORD_KEY
-from millwright.sources.current_state import path_exists
-
-# Parts of a derived table.  More parts mean less to compute again for a batch, and smaller files.
-PARTS = 256
+from millwright.sources.batches import PARTS, distinct_values, part_of_key, store_batch, stored_rows
+from millwright.sources.tables import path_exists
 
 Derive = Callable[[DataFrame], DataFrame]
 
 
-def part_of_key(parts: int = PARTS) -> Column:
-    """The part that holds a record key.
-
-    It depends on the end of the key, which names the game: a batch touches the parts of the games
-    that are being played, and a key stays in its part even if its other columns change.
-    """
-    return F.pmod(F.xxhash64(F.substring_index(RECORD_KEY, "-", -1)), F.lit(parts)).cast("int")
-
-
-def stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows stored so far, with their ``part`` and ``batch``."""
-    schema = T.StructType([*METRIC_SCHEMA, T.StructField("batch", T.LongType()), T.StructField("part", T.IntegerType())])
-    return spark.read.schema(schema).parquet(f"{path}/batches")
-
-
 def update_derived(batch: DataFrame, batch_id: int, path: str, derive: Derive, parts: int = PARTS) -> None:
     """Store a batch of metric rows under its number and derive again what it touches."""
     spark = batch.sparkSession
-    rows = batch.select(*METRIC_COLUMNS, part_of_key(parts).alias("part")).distinct()
-    rows.write.mode("overwrite").partitionBy("part").parquet(f"{path}/batches/batch={batch_id}")
-    rows = stored_rows(spark, path)
-    # At most one number for each part comes to the driver, so that only these are read.
-    touched = [r["part"] for r in rows.filter(F.col("batch") == batch_id).select("part").distinct().collect()]
+    store_batch(batch, batch_id, f"{path}/batches", parts)
+    rows = stored_rows(spark, f"{path}/batches")
+    touched = distinct_values(rows.filter(F.col("batch") == batch_id), "part")
     derived = derive(rows.filter(F.col("part").isin(touched)).select(*METRIC_COLUMNS)).withColumn("part", part_of_key(parts))
     _replace_parts(derived, touched, path)
 
