@@ -2,8 +2,8 @@
 
 A rolling hash over the hashes of a text's lines decides where chunks of lines
 end, so equal passages have equal chunks wherever they stand.  Chunks that occur
-more than once in the corpus are removed, except for their first occurrence,
-after their bytes have been compared with it.
+more than once in the corpus are removed, except for their first occurrence.
+Their bytes are compared through 128-bit digests, so no text moves for it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from millwright.session import stored
 from millwright.sources.tables import read_table
 
-TAKEN = "array<struct<hash: bigint, chunk: string>>"
 CUT = "struct<text: string, n_lines: bigint, removed: array<struct<first: bigint, last: bigint>>>"
 
 # From its second line on, a chunk ends after one in LINES_PER_CHUNK lines.  A line of LONG_LINE bytes or more is a passage, and a chunk, of its own.
@@ -54,33 +53,28 @@ def removable(lines: list[bytes]) -> bool:
     return len(lines[0]) >= LONG_LINE or sum(1 for line in lines if line.strip()) > 1
 
 
+def digest(lines: list[bytes]) -> bytes:
+    """What stands for a chunk's bytes: 128 bits, equal only for equal chunks."""
+    return hashlib.blake2b(b"\n".join(lines), digest_size=16).digest()
+
+
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``key, text`` to the removable chunks: ``key, at`` (first line) and ``hash``."""
+    """Batches of ``key, text`` to the removable chunks: ``key, at`` (first line) and ``digest``."""
     for batch in batches:
-        owner, at, hashes = [], [], []
+        owner, at, digests = [], [], []
         for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
             lines = text.split(b"\n") if text else []
             for first, last in chunks(text) if text else []:
                 if removable(lines[first:last]):
                     owner.append(row)
                     at.append(first)
-                    digest = hashlib.blake2b(b"\n".join(lines[first:last]), digest_size=8).digest()
-                    hashes.append(int.from_bytes(digest, "little", signed=True))
+                    digests.append(digest(lines[first:last]))
         key = batch.column(0).take(pa.array(owner, pa.int64()))
-        yield pa.RecordBatch.from_arrays([key, pa.array(at, pa.int32()), pa.array(hashes, pa.int64())], ["key", "at", "hash"])
-
-
-def _take(texts: pa.Array, marks: pa.Array) -> pa.Array:
-    """The text of the chunks that start at the marked lines."""
-    out = []
-    for text, wanted in zip(texts.cast(pa.binary()).to_pylist(), marks.to_pylist()):
-        lines, ends = text.split(b"\n"), dict(chunks(text))
-        out.append([{"hash": m["hash"], "chunk": b"\n".join(lines[m["at"] : ends[m["at"]]]).decode()} for m in wanted if m["at"] in ends])
-    return pa.array(out, pa.list_(pa.struct([("hash", pa.int64()), ("chunk", pa.string())])))
+        yield pa.RecordBatch.from_arrays([key, pa.array(at, pa.int32()), pa.array(digests, pa.binary())], ["key", "at", "digest"])
 
 
 def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-    """Remove the marked chunks whose bytes equal the first occurrence's."""
+    """Remove the marked chunks.  Another text can share the key, so each is compared with its mark once more."""
     out = []
     for text, repeats in zip(texts.cast(pa.binary()).to_pylist(), marks.to_pylist()):
         if text is None:
@@ -89,8 +83,8 @@ def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         lines, removed = text.split(b"\n"), []
         if repeats:
             ends = dict(chunks(text))
-            for at, chunk in sorted((m["at"], m["chunk"]) for m in repeats):
-                if at in ends and b"\n".join(lines[at : ends[at]]) == chunk.encode():
+            for at, marked in sorted((m["at"], m["digest"]) for m in repeats):
+                if at in ends and digest(lines[at : ends[at]]) == marked:
                     removed.append({"first": at, "last": ends[at]})
         n = len(lines)
         for r in reversed(removed):
@@ -110,17 +104,13 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     lines; rows with a null key, and rows that share a key and text, stay whole
     where they hold the first occurrence.
     """
-    take, cut = F.arrow_udf(_take, TAKEN).asNondeterministic(), F.arrow_udf(_cut, CUT).asNondeterministic()
+    cut = F.arrow_udf(_cut, CUT).asNondeterministic()
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    fields = [T.StructField("key", docs.schema[key].dataType), T.StructField("at", T.IntegerType()), T.StructField("hash", T.LongType())]
+    fields = [T.StructField("key", docs.schema[key].dataType), T.StructField("at", T.IntegerType()), T.StructField("digest", T.BinaryType())]
     found = stored(source.where("key is not null").mapInArrow(_chunk_rows, T.StructType(fields)), "chunks")
-    repeated = found.groupBy("hash").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeated = stored(repeated, "repeated")
-
-    owners = repeated.groupBy(F.col("first.key").alias("key")).agg(F.collect_list(F.struct("first.at", "hash")).alias("marks"))
-    texts = source.join(owners, "key").select(F.explode(take("text", "marks")).alias("chunk")).select("chunk.*").distinct()
-    others = found.join(repeated, "hash").where(F.struct("key", "at") != F.col("first")).select("key", "at", "hash").distinct()
-    marks = others.join(texts, "hash").groupBy("key").agg(F.collect_list(F.struct("at", "chunk")).alias("marks"))
+    repeated = found.groupBy("digest").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    others = found.join(repeated, "digest").where(F.struct("key", "at") != F.col("first")).select("key", "at", "digest").distinct()
+    marks = others.groupBy("key").agg(F.collect_list(F.struct("at", "digest")).alias("marks"))
     rest = source.join(marks, "key", "left").select("key", cut("text", "marks").alias("cut"))
     return rest.select(F.col("key").alias(key), "cut.*")
 
