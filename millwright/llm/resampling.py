@@ -23,6 +23,8 @@ from millwright.sources.tables import read_table
 
 # Fewer buckets mix rare words with common pairs, which hides how telling they are.
 BUCKET_BITS = 21
+# Ratios reach the driver in packed blocks of so many buckets: 8 MB in all.
+BLOCK = 4096
 LABELLED = 50_000
 # Added to the uses of a bucket in both models, so that neither is ever 0.
 PRIOR = 1.0
@@ -49,8 +51,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buckets, owner = _features(words)
             n += np.bincount(buckets, minlength=len(n))
             n_target += np.bincount(buckets[target[row:to][owner]], minlength=len(n))
-    used = np.flatnonzero(n)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used]), pa.array(n_target[used])], ["bucket", "n", "n_target"])
+    for used in np.split(np.flatnonzero(n), range(1 << 16, np.count_nonzero(n), 1 << 16)):
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used]), pa.array(n_target[used])], ["bucket", "n", "n_target"])
+
+
+def _pack(ratios: pa.Table) -> pa.Table:
+    """The ratios of one block of buckets as bytes; buckets that don't occur have ratio 0."""
+    buckets, packed = ratios["bucket"].to_numpy(), np.zeros(BLOCK, np.float32)
+    packed[buckets % BLOCK] = ratios["ratio"].to_numpy()
+    return pa.table({"block": [int(buckets[0]) // BLOCK], "ratios": [packed.tobytes()]})
+
+
+def bucket_ratios(counts: DataFrame) -> np.ndarray:
+    """The logarithm of each bucket's ratio between the target and all text, from ``bucket, n, n_target``."""
+    n, n_target = counts.agg(F.sum("n"), F.sum("n_target")).first()
+    expected = F.col("n") * ((n_target or 0) / max(1, n or 0))
+    trust = 1 - F.exp(-F.pow((F.col("n_target") - expected) / F.sqrt(expected + PRIOR) / DEVIATIONS, F.lit(4)))
+    ratio = trust * F.log((F.col("n_target") + PRIOR) / (expected + PRIOR))
+    packed = counts.select("bucket", ratio.alias("ratio")).groupBy(F.floor(F.col("bucket") / BLOCK)).applyInArrow(_pack, "block bigint, ratios binary")
+    ratios = np.zeros(1 << BUCKET_BITS, np.float32)
+    for row in packed.collect():
+        ratios[row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["ratios"], np.float32)
+    return ratios
 
 
 def resample(
@@ -76,13 +98,8 @@ def resample(
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     marked = source.join(F.broadcast(known.where("target")), "key", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     counts = marked.mapInArrow(_count, "bucket bigint, n bigint, n_target bigint")
-    counts = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
-    expected = counts["n"].to_numpy() * (counts["n_target"].sum() / max(1, counts["n"].sum()))
-    ratios = np.zeros(1 << BUCKET_BITS, np.float32)
-    deviations = (counts["n_target"] - expected) / np.sqrt(expected + PRIOR)
-    trust = 1 - np.exp(-((deviations / DEVIATIONS) ** 4))
-    ratios[counts["bucket"]] = trust * np.log((counts["n_target"] + PRIOR) / (expected + PRIOR))
-    table = spark.sparkContext.broadcast(ratios)
+    counts = stored(counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "buckets")
+    table = spark.sparkContext.broadcast(bucket_ratios(counts))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
