@@ -2,15 +2,19 @@
 
 A text is a sequence of tokens, its lower-cased words and one end.  Each token is
 coded byte by byte, and each byte as eight binary choices.  A choice's context is
-the bytes before it in the word, at every depth from none to ``DEPTH``.  Each
-context has a Krichevsky-Trofimov estimate of every choice, and context-tree
+the bytes before it, at every depth from none to ``DEPTH``; at the start of a word they reach into the
+word before.  Each context has a Krichevsky-Trofimov estimate of every choice, and context-tree
 weighting mixes the estimates of all depths by how well they explain the
 training text.
 
-Spark counts words and contexts over the whole training text.  Every context that
+The first ``START`` bytes of a token depend on the word before it, the others don't.  So
+a token's score is that of its start, looked up by these bytes and the last ones of the word before, and that of the word's
+remaining bytes.
+
+Spark counts starts, words and contexts over the whole training text.  Every context that
 occurs stays in a table, one row for each choice made after it.  The estimates are
 summed up depth by depth from the longest contexts to none, mixed on the way back, and
-joined to the bytes of the distinct words.
+joined to the bytes of the distinct starts and words.
 """
 
 from __future__ import annotations
@@ -24,12 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm.words import word_runs
+from millwright.llm.words import SLICE_BYTES, Words, mix, word_runs
 from millwright.session import stored
 from millwright.sources.tables import read_table
 
 DEPTH = 5
-# Words with at least this share of all tokens, of which there are a million at most, are looked up in memory.
+START = DEPTH - 1
+# Words and starts with at least this share of all tokens, of which there are two million at most, are looked up in memory.
 FREQUENT = 1e-6
 
 END_BYTE, STOP_BYTE = 0x0A, 0x20  # the end's only byte, and the byte after each word
@@ -37,21 +42,55 @@ RUN_BYTES = 16 << 20
 POSITIONS = 4_000_000
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``text, train`` to ``hash, word, n``: each word's uses in training texts."""
+def _token_runs(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words, np.ndarray]]:
+    """The words of texts, each text closed by its end, and every token's start.
+
+    A start is an integer: the first ``START`` bytes to code in its lower half, first one lowest, and the last
+    ``START`` bytes of the word before in the upper half, latest one lowest.  Zeros fill both.
+    """
+    for row, to, words in word_runs(column, limit=limit):
+        ends = words.rows[1:] + np.arange(to - row)
+        word = np.ones(len(words.first) + to - row, bool)
+        word[ends] = False
+        first, last = np.full(len(word), len(words.data)), np.full(len(word), len(words.data) + 1)
+        first[word], last[word] = words.first, words.last
+        words.data = np.append(words.data, np.uint8(END_BYTE))
+        words.first, words.last, words.rows = first, last, np.append(0, ends + 1)
+
+        coded = np.append(np.maximum(words.data, 1), np.zeros(START, np.uint8)).astype(np.uint64)
+        size, before = last - first, np.append(0, (last - first)[:-1])
+        before[words.rows[:-1]] = 0
+        start = np.zeros(len(word), np.uint64)
+        for i in range(START):
+            start |= np.where(i < size, coded[first + i], np.where((i == size) & word, STOP_BYTE, 0).astype(np.uint64)) << np.uint64(8 * i)
+            start |= np.where(i < before, coded[np.append(0, last[:-1]) - 1 - i], np.uint64(0)) << np.uint64(8 * (START + i))
+        yield row, to, words, start
+
+
+def _start_hashes(start: np.ndarray) -> np.ndarray:
+    return mix(start ^ np.uint64(0xA0761D6478BD642F))
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``text, train`` to ``hash, word, start, n``: the uses of each word and each start in training texts."""
     for batch in batches:
         train = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        for row, to, words in word_runs(batch.column(0), limit=RUN_BYTES):
-            hashes, first, group = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            n = np.bincount(group, np.repeat(train[row:to], np.diff(words.rows)), len(hashes)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), words.texts(first), pa.array(n)], ["hash", "word", "n"])
+        for row, to, words, start in _token_runs(batch.column(0), RUN_BYTES):
+            uses = np.repeat(train[row:to], np.diff(words.rows))
+            for hashes, is_word in ((words.hashes(), True), (_start_hashes(start), False)):
+                found, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+                n = np.bincount(group, uses, len(found)).astype(np.int64)
+                word = words.texts(first) if is_word else pa.nulls(len(found), pa.binary())
+                begin = pa.nulls(len(found), pa.int64()) if is_word else pa.array(start[first].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), word, begin, pa.array(n)], ["hash", "word", "start", "n"])
 
 
-def _positions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words and their stops: the word, the byte, and the ``DEPTH`` bytes before it.
+def _positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every byte of the starts and of the words after their starts: the row, the byte, and the ``DEPTH`` bytes before it.
 
-    Contexts are integers with the latest byte lowest; before the word stand zeros.
+    ``batch`` begins with ``word, start``, one of them null.  Contexts are integers with the latest byte lowest.
     """
+    column, start = batch.column(0), batch.column(1).fill_null(0).to_numpy().view(np.uint64)
     n = len(column)
     ends = np.frombuffer(column.buffers()[1], np.int32, n + 1, column.offset * 4).astype(np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]] if ends[-1] > ends[0] else np.zeros(0, np.uint8)
@@ -61,27 +100,32 @@ def _positions(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.ones(len(coded), bool)
     inside[stops] = False
     coded[inside] = data
-    word = np.repeat(np.arange(n), size)
     place = np.arange(len(coded)) - np.repeat(stops - size + 1, size)
-    context = np.zeros(len(coded), np.int64)
-    for back in range(1, DEPTH + 1):
-        far = place >= back
-        context[far] |= coded[np.flatnonzero(far) - back].astype(np.int64) << (8 * (back - 1))
-    return word, coded, context
-
-
-def _place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``hash, word, n`` to ``hash, n, context, byte``, a row for each byte."""
+    at = np.flatnonzero(place >= START)
+    context = np.where(place[at] == START, STOP_BYTE, coded[at - DEPTH]).astype(np.int64) << (8 * START)
+    for back in range(1, DEPTH):
+        context |= coded[at - back].astype(np.int64) << (8 * (back - 1))
+    found = [(np.repeat(np.arange(n), size)[at], coded[at], context)]
+
+    # A word's first byte follows the stop of the word before.
+    context = STOP_BYTE | (start >> np.uint64(8 * START)).astype(np.int64) << 8
+    for i in range(START):
+        byte = (start >> np.uint64(8 * i)).astype(np.uint8)
+        some = np.flatnonzero(byte)
+        found.append((some, byte[some], context[some]))
+        context = (context << 8 | byte) & ((1 << 8 * DEPTH) - 1)
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _place_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``word, start, hash`` to ``hash, context, byte``, a row for each byte."""
     for batch in batches:
-        word, coded, context = _positions(batch.column(1))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(word)), batch.column(2).take(pa.array(word)), pa.array(context), pa.array(coded.astype(np.int32))],
-            ["hash", "n", "context", "byte"],
-        )
+        row, coded, context = _positions(batch)
+        yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(row)), pa.array(context), pa.array(coded.astype(np.int32))], ["hash", "context", "byte"])
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``word, n`` to ``context, byte, n`` at full depth, summed over several batches."""
+    """Batches of ``word, start, n`` to ``context, byte, n`` at full depth, summed over several batches."""
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
@@ -95,13 +139,13 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         if batch.num_rows:
-            word, coded, context = _positions(batch.column(0))
-            held.append((context, coded, batch.column(1).to_numpy()[word]))
-            size += len(word)
+            row, coded, context = _positions(batch)
+            held.append((context, coded, batch.column(2).to_numpy()[row]))
+            size += len(row)
         if size >= POSITIONS:
             yield summed()
             held, size = [], 0
-    if held:
+    if size:
         yield summed()
 
 
@@ -165,13 +209,10 @@ def weigh_contexts(pairs: DataFrame) -> DataFrame:
     return coded.groupBy("context", "byte").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("score"))
 
 
-def rate_bytes(words: DataFrame, ends: int) -> DataFrame:
-    """Score every byte of ``word, n`` and of a text's end, of which the training texts have ``ends``."""
-    pairs = words.select("word", "n").mapInArrow(_count_contexts, "context bigint, byte int, n bigint")
-    # A text's end follows the same context as a word's first byte.
-    end = words.sparkSession.range(1).select(F.lit(0).cast("long").alias("context"), F.lit(END_BYTE).alias("byte"), F.lit(ends).cast("long").alias("n"))
-    pairs = pairs.union(end).groupBy("context", "byte").agg(F.sum("n").alias("n"))
-    return stored(weigh_contexts(stored(pairs, "pairs")), "bytes")
+def rate_bytes(tokens: DataFrame) -> DataFrame:
+    """Score every byte of ``word, start, n``."""
+    pairs = tokens.select("word", "start", "n").mapInArrow(_count_contexts, "context bigint, byte int, n bigint")
+    return stored(weigh_contexts(stored(pairs.groupBy("context", "byte").agg(F.sum("n").alias("n")), "pairs")), "bytes")
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,39 +228,40 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     spark = docs.sparkSession
     held = F.coalesce(F.crc32(F.col(f"`{key}`").cast("string")) % 10 == 0, F.lit(False))
     source = docs.select(F.col(f"`{key}`").alias("key"), held.alias("held_out"), F.col(f"`{text}`").alias("text"))
-    counts = source.select("text", (~F.col("held_out")).alias("train")).mapInArrow(_count_words, "hash bigint, word binary, n bigint")
-    words = stored(counts.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "words")
-    ends = source.where("not held_out").count()
-    seen = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first()
-    total, distinct = (seen[0] or 0) + ends, (seen[1] or 0) + (ends > 0)
-
-    coded = rate_bytes(words, ends)
-    base = lambda n: F.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-    placed = words.mapInArrow(_place_words, "hash bigint, n bigint, context bigint, byte int")
-    rated = placed.join(coded, ["context", "byte"]).groupBy("hash", "n").agg(F.sum("score").alias("score"))
-    rated = stored(rated.select("hash", (F.col("n") > 0).cast("long").alias("known"), base(F.col("n")).alias("base"), "score", "n"), "scores")
-    often = rated.where(F.col("n") >= max(1, total * FREQUENT)).select("hash", "base", "score").toPandas().sort_values("hash")
+    counts = source.select("text", (~F.col("held_out")).alias("train")).mapInArrow(_count_tokens, "hash bigint, word binary, start bigint, n bigint")
+    tokens = stored(counts.groupBy("hash").agg(F.first("word").alias("word"), F.first("start").alias("start"), F.sum("n").alias("n")), "tokens")
+    total, distinct = (x or 0 for x in tokens.where("start is null").agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first())
+
+    placed = tokens.select("word", "start", "hash").mapInArrow(_place_tokens, "hash bigint, context bigint, byte int")
+    scores = placed.join(rate_bytes(tokens), ["context", "byte"]).select("hash", "score", F.lit(None).cast("long").alias("n"), F.lit(False).alias("word"))
+    # Short words have no bytes after their start.
+    scores = scores.union(tokens.select("hash", F.lit(0.0), "n", F.col("start").isNull()))
+    scores = scores.groupBy("hash").agg(F.sum("score").alias("score"), F.max("n").alias("n"), F.max("word").alias("word"))
+    known = (F.col("word") & (F.col("n") > 0)).cast("long")
+    base = F.when(F.col("word"), F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1)))).otherwise(0.0)
+    rated = stored(scores.select("hash", known.alias("known"), base.alias("base"), "score", "n"), "scores")
+    often = rated.where(F.col("n") >= max(1, total * FREQUENT)).select("hash", "known", "base", "score").toPandas().sort_values("hash")
     table = spark.sparkContext.broadcast(tuple(often[c].to_numpy() for c in often))
-    end = (int(ends > 0), *coded.where((F.col("context") == 0) & (F.col("byte") == END_BYTE)).select(base(F.lit(ends)), "score").first())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum up the frequent words of each text and list the others."""
+        """Sum up the frequent words and starts of each text and list the others."""
         hashes, *values = table.value
         done = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for row, to, words in word_runs(batch.column(2)):
-                found, bounds = words.hashes().view(np.int64), words.rows
+            for row, to, words, start in _token_runs(batch.column(2)):
+                found = np.stack([words.hashes(), _start_hashes(start)], 1).ravel().view(np.int64)
                 at = np.minimum(np.searchsorted(hashes, found), max(0, len(hashes) - 1))
                 hit = hashes[at] == found if len(hashes) else np.zeros(len(found), bool)
-                owner = np.repeat(np.arange(to - row), np.diff(bounds))
-                sums = [np.bincount(owner[hit], v[at[hit]], to - row) + e for v, e in zip(values, end[1:])]
-                known = np.bincount(owner[hit], minlength=to - row) + end[0]
-                ends_at = np.searchsorted(np.flatnonzero(~hit), bounds).astype(np.int32)
-                size = np.bincount(owner, words.last - words.first + 1, to - row).astype(np.int64) + 1
+                n = np.diff(words.rows)
+                owner = np.repeat(np.arange(to - row), n)
+                known, *sums = (np.bincount(np.repeat(owner, 2)[hit], v[at[hit]], to - row) for v in values)
+                ends_at = np.searchsorted(np.flatnonzero(~hit), 2 * words.rows).astype(np.int32)
+                # Every word has a stop, the end has none.
+                size = np.bincount(owner, words.last - words.first + 1, to - row).astype(np.int64) - 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(done, done + to - row)), batch.column(0).slice(row, to - row), batch.column(1).slice(row, to - row),
-                        pa.array(np.diff(bounds).astype(np.int64) + 1), pa.array(size), pa.array(known.astype(np.int64)), *map(pa.array, sums),
+                        pa.array(n.astype(np.int64)), pa.array(size), pa.array(known.astype(np.int64)), *map(pa.array, sums),
                         pa.ListArray.from_arrays(ends_at, pa.array(found[~hit])),
                     ],
                     ["row", "key", "held_out", "n_tokens", "n_bytes", "known", "base", "score", "others"],
