@@ -118,10 +118,10 @@ def _positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _place_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``word, start, hash`` to ``hash, context, byte``, a row for each byte."""
+    """Batches of ``word, start, id`` to ``id, context, byte``, a row for each byte."""
     for batch in batches:
         row, coded, context = _positions(batch)
-        yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(row)), pa.array(context), pa.array(coded.astype(np.int32))], ["hash", "context", "byte"])
+        yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(row)), pa.array(context), pa.array(coded.astype(np.int32))], ["id", "context", "byte"])
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +179,8 @@ def weigh_contexts(pairs: DataFrame) -> DataFrame:
     is as likely there as after the longest shorter context where it was.
     """
     half = math.log(2)
+    # The log probability that the Krichevsky-Trofimov estimator gives to all that was chosen after a context.
+    own = _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi)
     bits = _choices(pairs)
     level = bits.groupBy("context", "choice").agg(F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))
     levels = []
@@ -186,13 +188,10 @@ def weigh_contexts(pairs: DataFrame) -> DataFrame:
         if levels:
             sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("deeper")]
             level = levels[0].groupBy(_last(depth).alias("context"), "choice").agg(*sums)
-        # The log probability that the Krichevsky-Trofimov estimator gives to all that was chosen here.
-        own = _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(F.col("zeros") + F.col("ones") + 1.0) - math.log(math.pi)
         level = level.withColumn("own", own)
         mixed = F.greatest("own", "deeper") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("deeper")))) - half if levels else F.col("own")
         level = level.withColumn("total", mixed)
-        share = F.exp(F.col("own") - half - F.col("total")) if levels else F.lit(1.0)
-        levels.insert(0, stored(level.select("context", "choice", "zeros", "ones", "total", share.alias("share")), "contexts"))
+        levels.insert(0, stored(level.select("context", "choice", "zeros", "ones", "total"), "contexts"))
 
     uses = F.col("zeros") + F.col("ones")
     one = (F.col("ones") + 0.5) / (uses + 1)
@@ -203,6 +202,7 @@ def weigh_contexts(pairs: DataFrame) -> DataFrame:
         else:
             parents = chances.select(F.col("context").alias("parent"), "choice", F.col("known").alias("before"), F.col("left").alias("room"), F.col("one").alias("above"))
             level = level.withColumn("parent", _last(depth - 1)).join(parents, ["parent", "choice"])
+        level = level.withColumn("share", F.exp(own - half - F.col("total")) if depth < DEPTH else F.lit(1.0))
         known, left = F.col("before") + F.col("room") * F.col("share") * one, F.col("room") * (1 - F.col("share"))
         chances = level.select("context", "choice", known.alias("known"), left.alias("left"), F.when(uses > 0, known + left * one).otherwise(F.col("above")).alias("one"))
     coded = bits.join(chances.select("context", "choice", "one"), ["context", "choice"])
@@ -229,14 +229,15 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     held = F.coalesce(F.crc32(F.col(f"`{key}`").cast("string")) % 10 == 0, F.lit(False))
     source = docs.select(F.col(f"`{key}`").alias("key"), held.alias("held_out"), F.col(f"`{text}`").alias("text"))
     counts = source.select("text", (~F.col("held_out")).alias("train")).mapInArrow(_count_tokens, "hash bigint, word binary, start bigint, n bigint")
-    tokens = stored(counts.groupBy("hash").agg(F.first("word").alias("word"), F.first("start").alias("start"), F.sum("n").alias("n")), "tokens")
+    tokens = stored(counts.groupBy("hash").agg(F.first("word").alias("word"), F.first("start").alias("start"), F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "tokens")
     total, distinct = (x or 0 for x in tokens.where("start is null").agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long"))).first())
 
-    placed = tokens.select("word", "start", "hash").mapInArrow(_place_tokens, "hash bigint, context bigint, byte int")
-    scores = placed.join(rate_bytes(tokens), ["context", "byte"]).select("hash", "score", F.lit(None).cast("long").alias("n"), F.lit(False).alias("word"))
+    # Numbers in a row take far less room in shuffles than hashes do.
+    placed = tokens.select("word", "start", "id").mapInArrow(_place_tokens, "id bigint, context bigint, byte int")
+    scores = placed.join(rate_bytes(tokens), ["context", "byte"]).select("id", F.col("score").cast("float"), *(F.lit(None).cast(t).alias(c) for c, t in (("hash", "long"), ("n", "long"), ("word", "boolean"))))
     # Short words have no bytes after their start.
-    scores = scores.union(tokens.select("hash", F.lit(0.0), "n", F.col("start").isNull()))
-    scores = scores.groupBy("hash").agg(F.sum("score").alias("score"), F.max("n").alias("n"), F.max("word").alias("word"))
+    scores = scores.union(tokens.select("id", F.lit(0.0).cast("float"), "hash", "n", F.col("start").isNull()))
+    scores = scores.groupBy("id").agg(F.sum("score").alias("score"), F.max("hash").alias("hash"), F.max("n").alias("n"), F.max("word").alias("word"))
     known = (F.col("word") & (F.col("n") > 0)).cast("long")
     base = F.when(F.col("word"), F.log10((F.col("n") + 0.1) / (total + 0.1 * (distinct + 1)))).otherwise(0.0)
     rated = stored(scores.select("hash", known.alias("known"), base.alias("base"), "score", "n"), "scores")
