@@ -94,10 +94,12 @@ def snapshot_diff(docs: DataFrame) -> DataFrame:
 
     Both versions' elements are tagged and grouped by object and key in one
     aggregation, so no element set is collected in one place.  Where a
-    version lists a key more than once, its greatest element counts.
+    version lists a key more than once, its greatest element counts; so a
+    version listed twice changes nothing.  ``dense_rank() <= 2`` leaves older
+    versions behind before the shuffle.
     """
     w = Window.partitionBy("object_key").orderBy(F.desc("uploaded_at"), F.desc("version_id"))
-    ranked = distinct_versions(docs).withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= 2)
+    ranked = docs.withColumn("__rank", F.dense_rank().over(w)).filter(F.col("__rank") <= 2)
     rows = elements(ranked, keep=("object_key", "version_id", "__rank")).filter(F.col(RECORD_KEY).isNotNull())
     figures = F.struct(*[c for c in SNAPSHOT_COLUMNS if c != RECORD_KEY])
     tagged = rows.select(

@@ -4,6 +4,7 @@ an exact round trip or their error bounds, on the small data folder."""
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.window import Window
 
 from conftest import data_root
 from millwright.operators import changes as C
+from millwright.operators.snapshots import snapshot_diff
 from millwright.plans import changes, factory, snapshots, streams
-from millwright.schemas import METRIC_COLUMNS
+from millwright.schemas import METRIC_COLUMNS, RECORD_KEY
 
 FOLDER = "sf0.01"
 
@@ -132,10 +134,27 @@ def test_seed_schema_matches_json_inference(spark, data_dir):
     assert not any(p.startswith("schema") for p in got)
 
 
-def test_snapshot_diff_against_versions(spark, data_dir):
-    diff = snapshots.snapshot_diff(spark, data_dir)
-    assert set(r[0] for r in diff.select("change").distinct().collect()) <= {"added", "removed", "changed"}
-    assert diff.groupBy("object_key", "Product_Planet_elapsed").count().filter("count > 1").count() == 0
+def test_snapshot_diff_of_the_last_two_versions(spark):
+    """A version listed twice doesn't hide the one before it, and older versions don't count."""
+    def version(key, name, day, **produced):
+        rows = [{RECORD_KEY: k, "Product": "ore", "production_theoretical": n} for k, n in produced.items()]
+        return key, name, datetime(2024, 1, day), json.dumps(rows)
+
+    docs = [
+        version("a", "v1", 1, old=1, same=9), version("a", "v2", 2, gone=4, more=5, same=7), version("a", "v3", 3, new=3, more=6, same=7),
+        version("a", "v3", 3, new=3, more=6, same=7), version("b", "w1", 1, only=2), ("c", "x1", datetime(2024, 1, 1), None),
+    ]
+    frame = spark.createDataFrame(docs, "object_key string, version_id string, uploaded_at timestamp, body string")
+    diff = snapshot_diff(frame)
+    found = {tuple(r) for r in diff.select("object_key", RECORD_KEY, "change", "production_theoretical_before", "production_theoretical_now").collect()}
+    assert found == {("a", "gone", "removed", 4, None), ("a", "more", "changed", 5, 6), ("a", "new", "added", None, 3), ("b", "only", "added", None, 2)}
+    assert diff.count() == len(found)
+
+
+def test_snapshot_diff_of_all_objects(spark, data_dir):
+    """With each version listed once, the comparison is the same."""
+    docs = spark.read.parquet(f"{data_dir}/snapshot_docs.parquet")
+    assert rows_of(snapshots.snapshot_diff(spark, data_dir)) == rows_of(snapshot_diff(docs.dropDuplicates(["version_id"])))
 
 
 def test_history_trend_matches_plain_window(spark, data_dir):

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from conftest import data_root
-from millwright.plans import changes, factory
+from millwright.plans import changes, factory, snapshots
 
 
 def plan_text(df) -> str:
@@ -36,6 +36,13 @@ def test_latest_per_key_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan_text(df)
 
 
+def test_snapshot_diff_shuffles_the_last_two_versions_only(spark):
+    text = plan_text(snapshots.snapshot_diff(spark, str(data_root() / "sf0.001")))
+    # The tree lists the last step first.
+    tree = text.split("\n\n")[0]
+    assert tree.rindex("WindowGroupLimit") > tree.rindex("Exchange")
+
+
 def test_frame_context_is_written_once_per_model(spark):
     folder = str(data_root() / "sf0.001")
     model = factory.FactoryModel(spark, folder)
