@@ -151,7 +151,10 @@ def find_items(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark passage occurs; columns unchanged."""
+    """The rows of ``docs`` in which no benchmark passage occurs; columns unchanged.
+
+    Null and empty texts hold no passage and stay.  Repeated rows stay or go together.
+    """
     inner = docs.select(F.struct("*").alias("document"), find_items(items, F.col(f"`{text}`"), **settings).alias("found"))
     return inner.where("found.n_hit = 0").select("document.*")
 

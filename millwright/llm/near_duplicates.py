@@ -249,7 +249,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
     """The rows of ``docs`` without near-duplicates of a row with a smaller key; columns unchanged.
 
-    Of rows that share a key, one stays.
+    Of rows that share a key, one stays.  Null and empty texts are nobody's duplicates.
     """
     kept = near_duplicates(docs, key, **settings).where("kept").select(F.col(key).alias("kept_key")).distinct()
     inner = docs.select(F.col(f"`{key}`").alias("kept_key"), F.struct("*").alias("document"))

@@ -128,7 +128,10 @@ def rate_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that break no rule, with their columns unchanged."""
+    """The rows of ``docs`` that break no rule, with their columns unchanged.
+
+    Null and empty texts go, since they are too short.  Repeated rows stay or go together.
+    """
     inner = docs.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("text"))
     return rate_quality(inner, "text", rules).where("quality.kept").select("document.*")
 
