@@ -19,7 +19,7 @@ from millwright.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
+    """Drop documents that break a quality rule; null and empty texts do, so later stages see none."""
     return keep_good(docs)
 
 
