@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from conftest import data_root
-from millwright.llm import decontamination, rules, secrets
+from millwright.llm import decontamination, mixing, rules, secrets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -98,3 +98,29 @@ def test_contamination(spark, data_dir):
         expected.append((row.doc_id, len(words), len(hit), len(names), digest(",".join(names)), bool(hit)))
     found = decontamination.contaminated_documents(spark, data_dir)
     assert_same_rows(found, ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"], expected)
+
+
+def test_source_mix(spark, data_dir):
+    rows = [(r.doc_id, r.source, len(WORD.findall(r.text or ""))) for r in rows_of(spark, data_dir, "documents")]
+    sources = sorted({s for _, s, _ in rows}, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sources)}
+    whole = {s: sum(n for _, t, n in rows if t == s) for s in sources}
+    # Sources above twice their size give what they have; the others share the rest again.
+    target, left, free = {}, 1.5 * sum(whole.values()), set(sources)
+    while free:
+        unit = left / sum(weight[s] for s in free)
+        full = {s for s in free if unit * weight[s] > 2 * whole[s]}
+        target |= {s: 2.0 * whole[s] for s in full} or {s: unit * weight[s] for s in free}
+        left -= sum(target[s] for s in full)
+        free = free - full if full else set()
+
+    found = mixing.source_mix(spark, data_dir).collect()
+    assert Counter((r.doc_id, r.size, r.source_size, round(r.target, 3)) for r in found) == Counter(
+        (i, n, whole[s], round(target[s], 3)) for i, s, n in rows
+    )
+    assert all(r.taken in (0, r.size, 2 * r.size) for r in found)
+    longest = max(n for _, _, n in rows)
+    for size, goal in {(whole[s], round(target[s], 3)) for s in sources}:
+        alike = sum((whole[s], round(target[s], 3)) == (size, goal) for s in sources)
+        taken = sum(r.taken for r in found if (r.source_size, round(r.target, 3)) == (size, goal))
+        assert abs(taken - alike * goal) <= alike * longest
