@@ -26,6 +26,9 @@ DOCUMENT_ELEMENT = T.StructType(
     [T.StructField("planet_id", T.IntegerType()), T.StructField("item_id", T.IntegerType())] + SNAPSHOT_SCHEMA.fields
 )
 
+# Spark reads up to 4,096 texts of a Parquet row group at a time, which is gigabytes for long documents.
+DOCUMENTS_IN_ROW_GROUP = 64
+
 
 def snapshot_documents(rows: DataFrame, frames: DataFrame) -> DataFrame:
     """One document per game and frame of ``frames``: ``(game_id, tick,
@@ -57,12 +60,20 @@ def publish_snapshots(documents: DataFrame, path: str) -> None:
         "body",
     )
     run_id = uuid.uuid4().hex
-    versions.withColumn("publication", F.lit(run_id)).write.mode("append").partitionBy("publication").parquet(f"{path}/versions")
+    (
+        versions.withColumn("publication", F.lit(run_id))
+        .write.mode("append")
+        .option("parquet.block.row.count.limit", DOCUMENTS_IN_ROW_GROUP)
+        .partitionBy("publication")
+        .parquet(f"{path}/versions")
+    )
     # The newest version per game of this publication, read back from what
-    # was just written rather than recomputed.
+    # was just written rather than recomputed.  Versions are ranked without their bodies.
     published = documents.sparkSession.read.schema(SNAPSHOT_DOC_SCHEMA).parquet(f"{path}/versions/publication={run_id}")
     w = Window.partitionBy("object_key").orderBy(F.desc("uploaded_at"), F.desc("version_id"))
-    newest = published.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    ranked = published.select("object_key", "version_id", "uploaded_at").withColumn("__rn", F.row_number().over(w))
+    chosen = F.broadcast(ranked.filter(F.col("__rn") == 1))  # One short row per game.
+    newest = published.join(chosen, ["object_key", "version_id"], "left_semi")
     (
         newest.select(F.col("object_key").alias("game_id"), F.col("body").alias("value"))
         .repartition("game_id")
