@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millwright.operators.rates import recipes_in_use
-from millwright.session import scratch_dir
 
 
 def item_needs(machines: DataFrame) -> DataFrame:
@@ -27,31 +26,29 @@ def shortest_reach(needs: DataFrame, starts: DataFrame) -> DataFrame:
     """What can be reached from every start, with the fewest links to it:
     ``game_id, item_id, cause_id, distance``.
 
-    ``starts`` has ``game_id, item_id``.  Each round follows one more link from the
-    pairs found last and keeps those not reached before, so links may loop and the
-    search ends when a round finds nothing.  A start is not reached from
-    itself.  Every round is written to its own folder of one table, which the next
-    ones read: a lost executor costs a round at most, and plans stay small.
+    ``starts`` has ``game_id, item_id``.  Links may loop, and a start is not
+    reached from itself.  Links stay within a game and join items of the catalogue, so a game's are few
+    whatever the number of its machines.  Each game's search runs in one task, and links are shuffled once
+    however long the chains are.
     """
-    spark = needs.sparkSession
-    root = scratch_dir(spark, "reach")
-    pair = ["game_id", "item_id", "cause_id"]
-    reached = found = None
-    distance = 0
-    while found is None or not found.isEmpty():
-        distance += 1
-        if found is None:
-            step = starts.join(needs, ["game_id", "item_id"]).withColumnRenamed("needs_id", "cause_id")
-        else:
-            onward = needs.withColumnRenamed("item_id", "cause_id")
-            step = found.join(onward, ["game_id", "cause_id"]).drop("cause_id").withColumnRenamed("needs_id", "cause_id")
-        step = step.filter(F.col("cause_id") != F.col("item_id")).select(*pair).distinct()
-        if reached is not None:
-            step = step.join(reached, pair, "left_anti")
-        step.write.parquet(f"{root}/distance={distance}")
-        found = spark.read.schema(step.schema).parquet(f"{root}/distance={distance}")
-        reached = spark.read.schema(T.StructType([*step.schema, T.StructField("distance", T.IntegerType())])).parquet(root)
-    return reached
+
+    def search(links: pd.DataFrame, begin: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        onward = {} if links.empty or begin.empty else links.groupby("item_id")["needs_id"].agg(list).to_dict()
+        for start in begin["start"] if onward else ():
+            seen, edge, distance = {start}, {start}, 0
+            while edge:
+                distance += 1
+                edge = {item for near in edge for item in onward.get(near, ())} - seen
+                seen |= edge
+                found += [(start, item, distance) for item in edge]
+        reached = pd.DataFrame(found, columns=["item_id", "cause_id", "distance"], dtype="int32")
+        reached.insert(0, "game_id", begin["game"].iloc[0] if found else "")
+        return reached
+
+    # New names keep the two sides apart if one was derived from the other.
+    begins = starts.select(F.col("game_id").alias("game"), F.col("item_id").alias("start")).groupBy("game")
+    return needs.groupBy("game_id").cogroup(begins).applyInPandas(search, "game_id string, item_id int, cause_id int, distance int")
 
 
 def bottleneck_trace(totals: DataFrame, machines: DataFrame) -> DataFrame:

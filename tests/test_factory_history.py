@@ -51,6 +51,19 @@ def test_nothing_is_reached_without_links(spark):
     assert shortest_reach(needs, starts).count() == 0
 
 
+def test_long_chains_take_no_more_jobs_than_short_ones(spark):
+    def jobs(length):
+        needs = spark.createDataFrame([("g1", i, i + 1) for i in range(length)], "game_id string, item_id int, needs_id int")
+        spark.sparkContext.setJobGroup(f"chain of {length}", "")
+        try:
+            assert shortest_reach(needs, needs.filter("item_id = 0").select("game_id", "item_id")).count() == length
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain of {length}"))
+
+    assert jobs(12) == jobs(2)
+
+
 def captured(order):
     """Frames of one game, in the order in which they were captured."""
     return [game(tick=t, captured_at=START + dt.timedelta(seconds=i)) for i, t in enumerate(order)]
