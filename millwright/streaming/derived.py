@@ -25,7 +25,7 @@ Derive = Callable[[DataFrame], DataFrame]
 def update_derived(batch: DataFrame, batch_id: int, path: str, derive: Derive, parts: int = PARTS) -> None:
     """Store a batch of metric rows under its number and derive again what it touches."""
     spark = batch.sparkSession
-    store_batch(batch, batch_id, f"{path}/batches", parts)
+    store_batch(batch.select(*METRIC_COLUMNS).distinct(), batch_id, f"{path}/batches", parts)
     rows = stored_rows(spark, f"{path}/batches")
     touched = distinct_values(rows.filter(F.col("batch") == batch_id), "part")
     derived = derive(rows.filter(F.col("part").isin(touched)).select(*METRIC_COLUMNS)).withColumn("part", part_of_key(parts))
