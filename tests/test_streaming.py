@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from millwright.operators.cadence import emitted_ticks, snapshot_cadence
 from millwright.operators.changes import after_image, latest_per_key
+from millwright.plans.changes import stage_day_batches
 from millwright.schemas import BROKER_RECORD_SCHEMA, GAMES_SCHEMA, METRIC_COLUMNS
 from millwright.sources.current_state import read_current_state
 from millwright.streaming import cadence as SC
@@ -81,6 +83,12 @@ def test_cdc_job_with_restarts_equals_batch_answer(spark, scratch):
     assert got == expected
 
 
+def test_a_staged_day_is_one_file(spark, scratch):
+    staged = stage_day_batches(spark, change_records(spark).repartition(6), f"{scratch}/days")
+    assert staged.count() == 60
+    assert [len(list(day.glob("*.parquet"))) for day in Path(scratch, "days").glob("batch_day=*")] == [1, 1, 1]
+
+
 def test_latest_start_skips_records_already_landed(spark, scratch):
     landing = f"{scratch}/landing"
     change_records(spark).write.parquet(f"{landing}/old")
